@@ -42,8 +42,12 @@ def _read_declared(spark: SparkSession, folder: str):
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df
     if partition_by:
-        # one writer per output partition value: no small-file explosion
-        w = df.repartition(*partition_by)
+        # Hash the rows on the partition columns so each output folder gets
+        # one file. The writer count is fixed (shuffle partitions), because
+        # adaptive coalescing sizes partitions by bytes and would leave one
+        # task creating every folder of a small but wide layout.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        w = df.repartition(n, *partition_by)
     writer = w.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
