@@ -24,13 +24,17 @@ def number_rows(df: DataFrame, order: list[str], id_col: str, start: int = 1,
     """Append ``id_col`` numbering rows from ``start`` in ``order`` ascending.
 
     Columns outside ``order`` break ties, so rows that tie on the whole row
-    are identical and any numbering of them gives the same table.
+    are identical and any numbering of them gives the same table; a per-row
+    tag then spreads such copies over partitions instead of one task.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(order) + [c for c in df.columns if c not in order]
-    tagged = (df.repartitionByRange(n, *keys)
+    # A last key that differs between identical copies, so that even a huge
+    # group of copies is split over several range partitions.
+    keys = list(order) + [c for c in df.columns if c not in order] + ["_copy"]
+    tagged = (df.withColumn("_copy", F.monotonically_increasing_id())
+                .repartitionByRange(n, *keys)
                 .sortWithinPartitions(*keys)
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

@@ -39,10 +39,14 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], payload: list[s
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = _ordered([key, *order], descending)
-    seg = (df.repartitionByRange(n, *sort)
-             .withColumn("_seg", F.spark_partition_id()))
-    within = Window.partitionBy("_seg", key).orderBy(*_ordered(order, descending))
+    # Rows equal in (key, order) are interchangeable here; a per-row tag as
+    # the last sort key lets range partitioning split even a huge group of
+    # such copies over several segments.
+    tagged = df.withColumn("_copy", F.monotonically_increasing_id())
+    sort = _ordered([key, *order, "_copy"], descending)
+    seg = (tagged.repartitionByRange(n, *sort)
+                 .withColumn("_seg", F.spark_partition_id()))
+    within = Window.partitionBy("_seg", key).orderBy(*_ordered([*order, "_copy"], descending))
     payload_struct = F.struct(*[F.col(c) for c in payload])
     seg = (seg.withColumn("_lag", F.lag(payload_struct).over(within))
               .withColumn("_first", F.row_number().over(within) == 1))
@@ -58,4 +62,4 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], payload: list[s
 
     joined = seg.join(carry, ["_seg", key], "left")
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))
-    return joined.withColumn(prev_col, prev).drop("_seg", "_lag", "_first", "_carry")
+    return joined.withColumn(prev_col, prev).drop("_seg", "_lag", "_first", "_carry", "_copy")
