@@ -5,12 +5,15 @@ are range-partitioned on the order (Spark samples the boundaries, so the
 partitions are balanced), sorted inside each partition, and tagged with their
 position there. A count per partition (one row per partition) gives each
 partition's starting offset; that small table is broadcast back. The tagged
-rows are checkpointed to the reliable checkpoint folder, so both passes read
-the same numbering and a lost executor cannot renumber anything.
+rows are first written as Parquet under the reliable checkpoint folder, so
+both passes read the same numbering and a lost executor cannot renumber
+anything.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,16 +31,21 @@ def number_rows(df: DataFrame, order: list[str], id_col: str, start: int = 1,
     tag then spreads such copies over partitions instead of one task.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A last key that differs between identical copies, so that even a huge
     # group of copies is split over several range partitions.
     keys = list(order) + [c for c in df.columns if c not in order] + ["_copy"]
-    tagged = (df.withColumn("_copy", F.monotonically_increasing_id())
+    ranged = (df.withColumn("_copy", F.monotonically_increasing_id())
                 .repartitionByRange(n, *keys)
                 .sortWithinPartitions(*keys)
                 .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .drop("_copy"))
+    # Cut the lineage with a columnar copy in the reliable checkpoint folder:
+    # both passes below read the same numbering, and a lost executor only
+    # rereads files instead of recomputing (and possibly renumbering) rows.
+    location = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    ranged.write.mode("errorifexists").parquet(location)
+    tagged = spark.read.parquet(location)
     tagged = (tagged
               .withColumn("_part", F.shiftright("_pos", _OFFSET_BITS))
               .withColumn("_off", F.col("_pos").bitwiseAND((1 << _OFFSET_BITS) - 1)))
