@@ -31,12 +31,15 @@ def song_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_query_tables(csv_rows: DataFrame, database: str, extract_path: str,
-                       buckets: int = 8) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Write the extract and the three keyed tables; return the extract.
 
-    Any write error propagates and fails the run.
+    ``buckets`` defaults to the session's shuffle partitions, so the tables
+    are laid out as wide as the cluster. Any write error propagates and
+    fails the run.
     """
     spark = csv_rows.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     extract = csv.play_extract(csv_rows)
     csv.write_quoted_csv(extract, extract_path)
     sinks.create_database(spark, database)
