@@ -65,7 +65,7 @@ def split(features: DataFrame, test_share: int = 20) -> tuple[DataFrame, DataFra
     return features.where(bucket >= test_share), features.where(bucket < test_share)
 
 
-def fit(train: DataFrame, reg: float = 0.01):
+def fit(train: DataFrame, reg: float = 0.1):
     cols = feature_columns(train)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),
