@@ -58,7 +58,7 @@ def session_query_tables(spark: SparkSession, folder: str) -> DataFrame:
                               f"{out}/play_extract")
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- the same results in plain SQL
 def _last(keys: str, select: str, where: str) -> str:
     return f"""
 SELECT {select} FROM (

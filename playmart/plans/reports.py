@@ -107,7 +107,7 @@ def fact_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
                                                              _rec(spark, folder)))
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- the same results in plain SQL
 _PLAYS = "(SELECT * FROM log_events WHERE page = 'NextSong')"
 _DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
 _LISTENER = "CASE WHEN userId <> '' THEN userId END"

@@ -118,7 +118,7 @@ def play_time_parts(spark: SparkSession, folder: str) -> DataFrame:
         tm.weekday_number(ms, tm.SUNDAY_1).alias("dayofweek"))
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- the same results in plain SQL
 _PLAYS = "(SELECT * FROM log_events WHERE page = 'NextSong')"
 
 DIM_SONGS_BY_KEY_SQL = """

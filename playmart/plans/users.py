@@ -58,7 +58,7 @@ def upsert_last_wins_users(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "last_wins")
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- the same results in plain SQL
 _NEW = """
 SELECT CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name,
        gender, level,
