@@ -7,8 +7,8 @@ existing tables, as an upserting loader does.
   row per play looked up in the key-unique catalog (songs joined to artists).
 
 Each dimension is replaced as a new version (``sinks.publish``), so a failed
-batch leaves the previous dimensions; the fact only grows, so a batch is
-appended rather than rewriting it. The catalog lookup uses the merged
+batch leaves the previous dimensions; the fact only grows, so each batch is
+written as its own partition (``batch``) rather than rewriting the table. The catalog lookup uses the merged
 dimensions, so a play can match a song that arrived in the same batch.
 """
 
@@ -31,8 +31,13 @@ def _current(spark: SparkSession, table: str, empty: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, events: DataFrame, records: DataFrame, database: str,
-                root: str) -> dict[str, DataFrame]:
-    """Merge one batch; returns the five tables as published."""
+                root: str, batch_id: str = "0") -> dict[str, DataFrame]:
+    """Merge one batch; returns the five tables as published.
+
+    Rerunning a batch (same ``batch_id``) after a failure gives the same
+    tables: the dimension merges are idempotent, and the batch's fact rows
+    replace its own fact partition, numbered after the other batches.
+    """
     sinks.create_database(spark, database)
     name = {t: f"{database}.{t}" for t in TABLES}
 
@@ -81,14 +86,22 @@ def merge_batch(spark: SparkSession, events: DataFrame, records: DataFrame, data
     exists = spark.catalog.tableExists(name["songplays"])
     start = 1
     if exists:
-        start = (spark.table(name["songplays"]).agg(F.max("songplay_id")).first()[0] or 0) + 1
-    numbered = number_rows(rows, EVENT_ORDER, "songplay_id", start=start) \
-        .select("songplay_id", *FACT_COLUMNS)
+        others = spark.table(name["songplays"]).where(F.col("batch") != batch_id)
+        start = (others.agg(F.max("songplay_id")).first()[0] or 0) + 1
+    numbered = (number_rows(rows, EVENT_ORDER, "songplay_id", start=start)
+                .select("songplay_id", *FACT_COLUMNS).withColumn("batch", F.lit(batch_id)))
     if exists:
-        # facts only grow: append the batch instead of rewriting the table
-        sinks.append(numbered, name["songplays"])
+        # facts only grow: overwrite just this batch's partition, never the table
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_key)
+        spark.conf.set(mode_key, "dynamic")
+        try:
+            numbered.write.insertInto(name["songplays"], overwrite=True)
+        finally:
+            spark.conf.set(mode_key, previous)
         spark.catalog.refreshTable(name["songplays"])
         published["songplays"] = spark.table(name["songplays"])
     else:
-        published["songplays"] = sinks.publish(numbered, name["songplays"], root)
+        published["songplays"] = sinks.publish(numbered, name["songplays"], root,
+                                               partition_by=["batch"])
     return published

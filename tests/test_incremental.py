@@ -19,11 +19,15 @@ def test_two_batches_equal_one(spark, sf_small, scratch_dir):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS inc_one LOCATION '{scratch_dir}/one'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS inc_two LOCATION '{scratch_dir}/two'")
     one = merge_batch(spark, events, records, "inc_one", f"{scratch_dir}/one_v")
-    merge_batch(spark, events.where(F.col("ts") < cut), records, "inc_two", f"{scratch_dir}/two_v")
-    two = merge_batch(spark, events.where(F.col("ts") >= cut), records.limit(0), "inc_two",
-                      f"{scratch_dir}/two_v")
+    merge_batch(spark, events.where(F.col("ts") < cut), records, "inc_two", f"{scratch_dir}/two_v",
+                batch_id="a")
+    late = events.where(F.col("ts") >= cut)
+    merge_batch(spark, late, records.limit(0), "inc_two", f"{scratch_dir}/two_v", batch_id="b")
+    # the second batch again, as after a failed run: nothing is added twice
+    two = merge_batch(spark, late, records.limit(0), "inc_two", f"{scratch_dir}/two_v",
+                      batch_id="b")
     for name in ("songs", "artists", "users", "time", "songplays"):
-        assert _rows(one[name]) == _rows(two[name]), name
+        assert _rows(one[name].drop("batch")) == _rows(two[name].drop("batch")), name
     n = events.where(F.col("page") == "NextSong").count()
     ids = two["songplays"].agg(F.min("songplay_id"), F.max("songplay_id"),
                                F.countDistinct("songplay_id")).first()
