@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from playmart.operators import churn, sketches
+from playmart.operators import churn
 from playmart.plans import insights
 from playmart.sources import tables
 
