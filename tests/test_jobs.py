@@ -107,3 +107,19 @@ def test_read_event_csvs(spark, scratch_dir):
     typed = csv.typed_events(csv.read_event_csvs(spark, path)).first()
     assert typed.registration == 1702860000000 and typed.ts == 1702860000123
     assert typed.userId is None and typed.length == 200.5
+
+
+def test_refresh_rerun_same_tables_and_failed_load_keeps_old(spark, sf_small, scratch_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS refresh_case LOCATION '{scratch_dir}/db'")
+    args = [tables.log_lines(spark, sf_small), tables.json_paths(spark, sf_small),
+            tables.song_files(spark, sf_small), tables.quality_rules(spark, sf_small),
+            "refresh_case", f"{scratch_dir}/versions"]
+    jobs.hourly_refresh(spark, *args, fail_on_rule=False)
+    first = sorted(tuple(r) for r in spark.table("refresh_case.songplays").collect())
+    jobs.hourly_refresh(spark, *args, fail_on_rule=False)
+    assert sorted(tuple(r) for r in spark.table("refresh_case.songplays").collect()) == first
+    # a run whose staged events hold no play is rejected before songplays is replaced
+    no_lines = args[0].limit(0)
+    with pytest.raises(sinks.LoadRejected):
+        jobs.hourly_refresh(spark, no_lines, *args[1:], fail_on_rule=False)
+    assert sorted(tuple(r) for r in spark.table("refresh_case.songplays").collect()) == first
