@@ -349,3 +349,45 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ====================================================================== the same results in plain SQL
+_PLAYS = "(SELECT * FROM log_events WHERE page = 'NextSong')"
+_SECOND = "make_timestamp((p.ts // 1000) * 1000000)"
+
+LAKE_STAR_BUILD_SQL = f"""
+WITH songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location, artist_latitude,
+                            artist_longitude FROM song_records),
+cat AS (SELECT s.song_id, s.title, s.artist_id, a.name, s.duration
+        FROM songs s JOIN artists a ON s.artist_id = a.artist_id)
+SELECT to_timestamp(p.ts // 1000) AS start_time, p.userId AS user_id, p.level, c.song_id,
+       c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year({_SECOND}) AS INTEGER) AS year, CAST(month({_SECOND}) AS INTEGER) AS month
+FROM {_PLAYS} p LEFT JOIN cat c
+  ON p.song = c.title AND p.artist = c.name AND p.length = c.duration
+"""
+
+LAKE_MONTH_PLAYS_SQL = f"SELECT * FROM ({LAKE_STAR_BUILD_SQL}) WHERE year = 2024 AND month = 1"
+
+LAKE_STAR_LOCAL_SQL = f"""
+SELECT to_timestamp(p.ts // 1000) AS start_time, p.userId AS user_id, p.level, s.song_id,
+       s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM {_PLAYS} p LEFT JOIN (
+  SELECT s.song_id, s.title, s.artist_id, s.duration, a.artist_name AS name
+  FROM song_records s JOIN song_records a ON s.artist_id = a.artist_id) s
+  ON p.song = s.title AND p.artist = s.name AND p.length = s.duration
+"""
+
+NULL_KEY_COUNTS_SQL = f"""
+SELECT 'users' AS table_name, 'user_id' AS key_column, count(*) AS null_rows,
+       count(*) = 0 AS passed
+FROM (SELECT DISTINCT CASE WHEN regexp_full_match(userId, '[0-9]+')
+                           THEN TRY_CAST(userId AS INTEGER) END AS user_id,
+                      firstName, lastName, gender, level FROM {_PLAYS})
+WHERE user_id IS NULL
+UNION ALL
+SELECT 'songs', 'song_id', count(*), count(*) = 0
+FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records)
+WHERE song_id IS NULL
+"""

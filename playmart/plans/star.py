@@ -179,6 +179,15 @@ FROM (SELECT DISTINCT {expr} AS start_time FROM {_PLAYS} WHERE ts IS NOT NULL)
 """
 
 
+DIM_TIME_LAKE_SQL = f"""
+SELECT to_timestamp(s) AS start_time, CAST(hour(w) AS INTEGER) AS hour,
+       CAST(day(w) AS INTEGER) AS day, CAST(weekofyear(w) AS INTEGER) AS week,
+       CAST(month(w) AS INTEGER) AS month, CAST(year(w) AS INTEGER) AS year,
+       CAST(dayofweek(w) + 1 AS INTEGER) AS weekday
+FROM (SELECT s, make_timestamp(s * 1000000) AS w
+      FROM (SELECT DISTINCT ts // 1000 AS s FROM {_PLAYS} WHERE ts IS NOT NULL))
+"""
+
 DIM_TIME_MS_SQL = _time_sql("make_timestamp(ts * 1000)", "isodow(start_time) - 1")
 DIM_TIME_WAREHOUSE_SQL = _time_sql("make_timestamp(ts * 1000)", "dayofweek(start_time)")
 

@@ -12,6 +12,7 @@ from playmart.operators import quality, sinks
 from playmart.plans import jobs, lookup_tables
 from playmart.sources import csv_events as csv
 from playmart.sources import tables
+from tests.compare import assert_same_rows, duck
 
 
 def test_lake_month_reads_one_partition(spark, sf_small, scratch_dir):
@@ -123,3 +124,13 @@ def test_refresh_rerun_same_tables_and_failed_load_keeps_old(spark, sf_small, sc
     with pytest.raises(sinks.LoadRejected):
         jobs.hourly_refresh(spark, no_lines, *args[1:], fail_on_rule=False)
     assert sorted(tuple(r) for r in spark.table("refresh_case.songplays").collect()) == first
+
+
+@pytest.mark.parametrize("runner,sql", [
+    (jobs.lake_star_build, jobs.LAKE_STAR_BUILD_SQL),
+    (jobs.lake_month_plays, jobs.LAKE_MONTH_PLAYS_SQL),
+    (jobs.lake_star_local, jobs.LAKE_STAR_LOCAL_SQL),
+    (jobs.null_key_counts, jobs.NULL_KEY_COUNTS_SQL),
+], ids=["lake_star_build", "lake_month_plays", "lake_star_local", "null_key_counts"])
+def test_jobs_match_sql(spark, odd, runner, sql):
+    assert_same_rows(runner(spark, odd), duck(odd), sql)

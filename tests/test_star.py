@@ -16,6 +16,7 @@ CASES = [
     (star.dim_users_current, star.DIM_USERS_CURRENT_SQL),
     (star.dim_time_ms, star.DIM_TIME_MS_SQL),
     (star.dim_time_warehouse, star.DIM_TIME_WAREHOUSE_SQL),
+    (star.dim_time_lake, star.DIM_TIME_LAKE_SQL),
     (star.catalog_song_artist, star.CATALOG_SONG_ARTIST_SQL),
     (star.catalog_full_join, star.CATALOG_FULL_JOIN_SQL),
     (star.songplays_lookup, star.SONGPLAYS_LOOKUP_SQL),
