@@ -16,6 +16,7 @@ from playmart.functions import time as tm
 from playmart.functions.keys import session_second_hash
 from playmart.operators import dims, facts, quality, sinks
 from playmart.operators.ids import number_rows
+from playmart.plans import star
 from playmart.plans.ingest import DAY_TEMPLATE, day_params
 from playmart.schemas import (
     FACT_COLUMNS, LOG_SCHEMA, SONG_SCHEMA, STAGING_EVENTS_FIELDS, STAGING_SONGS_FIELDS, ddl_of)
@@ -391,3 +392,25 @@ SELECT 'songs', 'song_id', count(*), count(*) = 0
 FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records)
 WHERE song_id IS NULL
 """
+
+
+def _violations_sql(table: str, source: str, key: str, not_null: list[str]) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in not_null)
+    return f"""
+SELECT '{table}' AS table_name, sum(n)::BIGINT AS rows, sum(nulls)::BIGINT AS null_rows,
+       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS duplicate_keys,
+       (sum(n) - count(*) FILTER (WHERE k IS NOT NULL)
+        - coalesce(sum(n) FILTER (WHERE k IS NULL), 0))::BIGINT AS extra_rows
+FROM (SELECT {key} AS k, count(*) AS n, count(*) FILTER (WHERE {nulls}) AS nulls
+      FROM ({source}) GROUP BY {key})
+"""
+
+
+CONSTRAINT_VIOLATIONS_SQL = " UNION ALL ".join([
+    _violations_sql("songplays", star.SONGPLAYS_HASHED_SQL, "songplay_id",
+                    ["songplay_id", "start_time", "user_id"]),
+    _violations_sql("users", star.DIM_USERS_DISTINCT_SQL, "user_id", ["user_id"]),
+    _violations_sql("songs", star.DIM_SONGS_DISTINCT_SQL, "song_id", ["song_id"]),
+    _violations_sql("artists", star.DIM_ARTISTS_DISTINCT_SQL, "artist_id", ["artist_id"]),
+    _violations_sql("time", star.DIM_TIME_FROM_FACT_SQL, "start_time", ["start_time"]),
+])

@@ -131,6 +131,8 @@ def test_refresh_rerun_same_tables_and_failed_load_keeps_old(spark, sf_small, sc
     (jobs.lake_month_plays, jobs.LAKE_MONTH_PLAYS_SQL),
     (jobs.lake_star_local, jobs.LAKE_STAR_LOCAL_SQL),
     (jobs.null_key_counts, jobs.NULL_KEY_COUNTS_SQL),
-], ids=["lake_star_build", "lake_month_plays", "lake_star_local", "null_key_counts"])
+    (jobs.constraint_violations, jobs.CONSTRAINT_VIOLATIONS_SQL),
+], ids=["lake_star_build", "lake_month_plays", "lake_star_local", "null_key_counts",
+        "constraint_violations"])
 def test_jobs_match_sql(spark, odd, runner, sql):
     assert_same_rows(runner(spark, odd), duck(odd), sql)
