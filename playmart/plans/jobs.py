@@ -116,6 +116,7 @@ def build_lake_local(spark: SparkSession, input_folder: str, output: str) -> str
 
 
 def lake_star_local(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the local lake variant over a folder; returns its songplays read back."""
     out = build_lake_local(spark, folder, fresh_location(spark, "lake_local"))
     return spark.read.schema(LAKE_SONGPLAYS_SCHEMA.rsplit(", year", 1)[0]) \
         .parquet(f"{out}/songplays")
