@@ -181,6 +181,21 @@ def conflicting_song_records(records: DataFrame) -> DataFrame:
             .where(F.col("variants") > 1))
 
 
+def duplicate_song_ids(records: DataFrame) -> DataFrame:
+    """Match keys (title, artist name, duration) held by more than one song_id.
+
+    These twins are why the lookup fact must pick one song per play while
+    the other loaders fan out.
+    """
+    keys = records.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull()
+                         & F.col("duration").isNotNull() & F.col("song_id").isNotNull())
+    return (keys.groupBy("title", "artist_name", "duration")
+            .agg(F.count_distinct("song_id").alias("song_ids"),
+                 F.min("song_id").alias("first_song_id"),
+                 F.count(F.lit(1)).alias("records"))
+            .where(F.col("song_ids") > 1))
+
+
 def artist_variant_report(records: DataFrame) -> DataFrame:
     combo = F.struct("artist_name", "artist_location", "artist_latitude", "artist_longitude")
     variants = (records.where(F.col("artist_id").isNotNull())

@@ -86,6 +86,11 @@ def artist_variant_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.artist_variant_report(_rec(spark, folder))
 
 
+def duplicate_song_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog match keys shared by several song_ids, with how many and the first."""
+    return reports.duplicate_song_ids(_rec(spark, folder))
+
+
 def catalog_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, plays found by each loader family's matching rule."""
     return reports.catalog_match_rate(_ev(spark, folder), _rec(spark, folder))
@@ -262,3 +267,12 @@ SELECT songplay_id, count(*) AS rows,
        count(DISTINCT (start_time, user_id, session_id, level, location, user_agent)) AS plays
 FROM ({star.SONGPLAYS_HASHED_SQL}) GROUP BY songplay_id HAVING count(*) > 1
 """
+
+DUPLICATE_SONG_IDS_SQL = """
+SELECT title, artist_name, duration, count(DISTINCT song_id) AS song_ids,
+       min(song_id) AS first_song_id, count(*) AS records
+FROM song_records
+WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+  AND song_id IS NOT NULL
+GROUP BY title, artist_name, duration HAVING count(DISTINCT song_id) > 1
+"""

@@ -19,6 +19,7 @@ CASES = [
     (r.unmatched_play_titles, r.UNMATCHED_PLAY_TITLES_SQL),
     (r.conflicting_song_records, r.CONFLICTING_SONG_RECORDS_SQL),
     (r.artist_variant_report, r.ARTIST_VARIANT_REPORT_SQL),
+    (r.duplicate_song_ids, r.DUPLICATE_SONG_IDS_SQL),
     (r.catalog_match_rate, r.CATALOG_MATCH_RATE_SQL),
     (r.late_event_report, r.LATE_EVENT_REPORT_SQL),
     (r.duplicate_event_report, r.DUPLICATE_EVENT_REPORT_SQL),
