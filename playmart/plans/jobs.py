@@ -40,15 +40,25 @@ def _read_declared(spark: SparkSession, folder: str):
     return songs, events
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None,
+           wide: bool = False) -> None:
+    """Overwrite a Parquet dataset, optionally partitioned into folders.
+
+    ``wide`` layouts have many folders of little data each (songs by year and
+    artist): rows are hashed on the partition columns over a fixed number of
+    writers, so each folder gets one file and the folders are spread over
+    all tasks (adaptive coalescing would otherwise leave one task creating
+    every folder). Other layouts have few folders holding much data (facts
+    by month): a rebalance on the partition columns lets adaptive execution
+    split each large folder's rows into advisory-sized files over many
+    tasks, instead of sending a whole month to one task.
+    """
     w = df
-    if partition_by:
-        # Hash the rows on the partition columns so each output folder gets
-        # one file. The writer count is fixed (shuffle partitions), because
-        # adaptive coalescing sizes partitions by bytes and would leave one
-        # task creating every folder of a small but wide layout.
+    if partition_by and wide:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         w = df.repartition(n, *partition_by)
+    elif partition_by:
+        w = df.hint("rebalance", *partition_by)
     writer = w.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -65,7 +75,7 @@ def build_lake(spark: SparkSession, input_folder: str, output: str,
     and songplays by year and month.
     """
     records, events = _read_declared(spark, input_folder)
-    _write(dims.dim_songs_distinct(records), f"{output}/songs", list(song_partitions))
+    _write(dims.dim_songs_distinct(records), f"{output}/songs", list(song_partitions), wide=True)
     _write(dims.dim_artists_distinct(records), f"{output}/artists")
     users = dims.plays(events).select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
