@@ -5,6 +5,7 @@
     python -m playmart refresh --input DIR --database NAME --root DIR [--ds 2024-01-03]
     python -m playmart query-tables --input DIR --database NAME --extract DIR
     python -m playmart incremental --input DIR --database NAME --root DIR
+    python -m playmart stage --input DIR --database NAME --root DIR
     python -m playmart run playmart.plans.reports:top_songs_per_week --input DIR --output DIR
 
 Spark settings (master, checkpoint folder, ...) come from spark-submit or
@@ -51,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     inc.add_argument("--input", required=True)
     inc.add_argument("--database", required=True)
     inc.add_argument("--root", required=True)
+    st = sub.add_parser("stage", help="validate raw log lines, stage good ones, quarantine bad")
+    st.add_argument("--input", required=True)
+    st.add_argument("--database", required=True)
+    st.add_argument("--root", required=True)
     run = sub.add_parser("run", help="run one query function and write its result")
     run.add_argument("query")
     run.add_argument("--input", required=True)
@@ -58,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"playmart-{args.command}")
-    from playmart.plans import incremental, jobs, lookup_tables
+    from playmart.plans import incremental, ingest, jobs, lookup_tables
     from playmart.sources import tables
 
     if args.command == "lake":
@@ -82,6 +87,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "incremental":
         incremental.merge_batch(spark, tables.log_events(spark, args.input),
                                 tables.song_records(spark, args.input), args.database, args.root)
+    elif args.command == "stage":
+        ingest.validate_and_stage(spark, tables.log_lines(spark, args.input),
+                                  tables.json_paths(spark, args.input), args.database,
+                                  args.root).show()
     elif args.command == "run":
         _query(args.query)(spark, args.input).write.mode("overwrite").parquet(args.output)
     return 0
