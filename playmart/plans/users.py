@@ -98,3 +98,23 @@ SELECT coalesce(l.user_id, t.user_id) AS user_id,
        CASE WHEN l.user_id IS NOT NULL THEN l.level ELSE t.level END AS level
 FROM listener_dim t FULL OUTER JOIN l ON t.user_id = l.user_id
 """
+
+
+def merge_users_into(spark: SparkSession, table: str, events: DataFrame, policy: str,
+                     root: str, initial: DataFrame | None = None) -> DataFrame:
+    """Merge new plays into a stored users table and replace it as a whole.
+
+    The merged table is written as a new version and only then becomes the
+    table, so a failed merge leaves the old one. ``initial`` seeds the table
+    when it does not exist yet (for example an earlier dimension).
+    """
+    from playmart.operators import sinks
+
+    if spark.catalog.tableExists(table):
+        current = spark.table(table)
+    elif initial is not None:
+        current = initial
+    else:
+        current = spark.createDataFrame([], "user_id bigint, first_name string, "
+                                            "last_name string, gender string, level string")
+    return sinks.publish(merge_users(current, events, policy), table, root)

@@ -76,3 +76,17 @@ def test_lookup_order_and_last_wins(spark, tmp_path):
                                          {"session_id": 1, "user_id": 1},
                                          ["item_in_session"]).collect()
     assert [(r.item_in_session, r.song_title) for r in got] == [(1, "S1"), (2, "S2b"), (10, "S10")]
+
+
+def test_merge_into_stored_table_twice(spark, sf_small, scratch_dir):
+    from playmart.sources import tables
+    events = tables.log_events(spark, sf_small)
+    seed = tables.listener_dim(spark, sf_small)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS users_case LOCATION '{scratch_dir}/db'")
+    for policy in ("insert_ignore", "upsert_level", "last_wins"):
+        table = f"users_case.users_{policy}"
+        once = users.merge_users_into(spark, table, events, policy, f"{scratch_dir}/v", seed)
+        first = sorted(tuple(r) for r in once.collect())
+        twice = users.merge_users_into(spark, table, events, policy, f"{scratch_dir}/v", seed)
+        assert sorted(tuple(r) for r in twice.collect()) == first
+        assert first == sorted(tuple(r) for r in users.merge_users(seed, events, policy).collect())
