@@ -13,13 +13,21 @@ Instead:
    same key by a window over segment summaries, which has at most one row per
    segment for any key;
 4. the first row of each (segment, key) takes the carried value.
+
+The segmented rows are written once as Parquet under the checkpoint folder,
+so the input is sampled, scanned and shuffled once and both uses agree on
+the segments even if an executor is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import checkpoint_dir
+
 
 def _ordered(cols, descending: bool) -> list[Column]:
     out = []
@@ -44,8 +52,14 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], payload: list[s
     # such copies over several segments.
     tagged = df.withColumn("_copy", F.monotonically_increasing_id())
     sort = _ordered([key, *order, "_copy"], descending)
-    seg = (tagged.repartitionByRange(n, *sort)
-                 .withColumn("_seg", F.spark_partition_id()))
+    ranged = (tagged.repartitionByRange(n, *sort)
+                    .withColumn("_seg", F.spark_partition_id()))
+    # Store the segmented rows once (reliable checkpoint folder): both uses
+    # below read the same segments, and the input is sampled, scanned and
+    # range-shuffled only once.
+    location = f"{checkpoint_dir(spark).rstrip('/')}/segments-{uuid.uuid4().hex}"
+    ranged.write.mode("errorifexists").parquet(location)
+    seg = spark.read.parquet(location)
     within = Window.partitionBy("_seg", key).orderBy(*_ordered([*order, "_copy"], descending))
     payload_struct = F.struct(*[F.col(c) for c in payload])
     seg = (seg.withColumn("_lag", F.lag(payload_struct).over(within))
