@@ -4,8 +4,8 @@ Features are per-listener activity aggregates (one grouped pass over the
 log, combined map-side); the label is whether the listener ever reached the
 cancellation confirmation page. Pages that are part of cancelling are left
 out of the features. A logistic regression (Spark ML, trained on the
-executors) is fit on a deterministic hash split of listeners and scores
-every listener.
+executors) is fit on all listeners and scores every listener; a
+deterministic hash split serves to measure it on listeners it has not seen.
 """
 
 from __future__ import annotations
@@ -93,12 +93,12 @@ def held_out_auc(model, test: DataFrame) -> float:
 
 
 def churn_propensity(events: DataFrame) -> DataFrame:
-    """Score every listener; ``in_training`` marks the listeners the model saw."""
+    """Fit on every listener and score every listener.
+
+    ``split`` and ``held_out_auc`` measure the model on listeners it has not
+    seen; the scoring job itself learns from the whole log.
+    """
     features = listener_features(events)
-    train, _ = split(features)
-    model = fit(train)
-    bucket = F.abs(F.xxhash64("user_id")) % 100
-    return (score(model, features)
-            .withColumn("in_training", bucket >= 20)
-            .select("user_id", F.col("label").alias("cancelled"), "churn_score",
-                    "in_training"))
+    model = fit(features)
+    return score(model, features).select("user_id", F.col("label").alias("cancelled"),
+                                         "churn_score")
