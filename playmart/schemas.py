@@ -92,9 +92,5 @@ ARTIST_DIM_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 
 
-def struct_of(fields) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in fields])
-
-
 def ddl_of(fields) -> str:
     return ", ".join(f"`{n}` {t.simpleString()}" for n, t in fields)
