@@ -44,3 +44,17 @@ def test_lookup_one_row_per_play(spark, sf_mid):
                    F.countDistinct("songplay_id")).first()
     assert ids[0] == n_plays
     assert (ids[1], ids[2], ids[3]) == (1, n_plays, n_plays)
+
+
+@pytest.mark.parametrize("runner,sql", [
+    (star.dim_time_ms, star.DIM_TIME_MS_SQL),
+    (star.songplays_hashed, star.SONGPLAYS_HASHED_SQL),
+    (star.play_time_parts, star.PLAY_TIME_PARTS_SQL),
+], ids=["dim_time_ms", "songplays_hashed", "play_time_parts"])
+def test_results_do_not_depend_on_session_zone(spark, sf_small, runner, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(runner(spark, sf_small), duck(sf_small), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
