@@ -45,6 +45,24 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+class Sequences:
+    """Codes of any stretch of some sequences of unit codes, laid end to end.
+
+    Sequence i is units[offsets[i]:offsets[i + 1]].
+    """
+
+    def __init__(self, units: np.ndarray, offsets: np.ndarray):
+        size = 1 << max(22, len(units).bit_length())
+        self.offsets = offsets
+        self._inverse = _powers(BASE_INVERSE, size)
+        self._sums = np.zeros(len(units) + 1, np.uint64)
+        np.cumsum(units * _powers(BASE, size)[:len(units)], out=self._sums[1:])
+
+    def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Codes of the stretches [start, end)."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+
 class Texts:
     """Some texts as one byte array; text i is bytes[offsets[i]:offsets[i + 1]]."""
 
@@ -54,18 +72,9 @@ class Texts:
         data = column.buffers()[2]
         self.bytes = (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8))[offsets[0]:offsets[-1]]
         self.offsets = offsets - offsets[0]
-        self._sums: np.ndarray | None = None
-
-    def prepare(self, byte_codes: np.ndarray = BYTE_CODES) -> None:
-        """Take the running sum that ``stretch`` reads."""
-        size = 1 << max(10, len(self.bytes).bit_length())
-        self._inverse = _powers(BASE_INVERSE, size)
-        self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
-        np.cumsum(byte_codes[self.bytes] * _powers(BASE, size)[:len(self.bytes)], out=self._sums[1:])
 
-    def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Codes of the byte stretches [start, end)."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+    def coded(self, byte_codes: np.ndarray = BYTE_CODES) -> Sequences:
+        return Sequences(byte_codes[self.bytes], self.offsets)
 
     def words(self, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and the number of the first word of each text."""

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from playmart.llm.codes import LOWER_CODES, Texts, chunks, join_codes, mix
 from playmart.llm.components import connected_components
+from playmart.llm.membership import maybe_in
 from playmart.llm.storage import stored
 
 HALVES, ROWS = 12, 3
-BITMAP_BITS = 1 << 23
 
 
 def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
@@ -29,9 +29,8 @@ def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
     Texts with fewer words have one shingle of all their words; without words
     the set is empty. A-Z count as lower case.
     """
-    texts.prepare(LOWER_CODES)
     starts, ends, firsts = texts.words()
-    words = texts.stretch(starts, ends)
+    words = texts.coded(LOWER_CODES).stretch(starts, ends)
     shingles = words[:max(0, len(words) - width + 1)]
     for at in range(1, width):
         shingles = join_codes(shingles, words[at:at + len(shingles)])
@@ -78,30 +77,13 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(id, codes) of the documents in ``wanted(id)``, and perhaps a few others.
-
-    The wanted ids are marked in a bitmap of fixed size, so texts that cannot
-    matter are left out where they are read instead of being shuffled.
-    """
-    position = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS)) + 1
-    marked = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for bucket, bits in (wanted.select(position.alias("_at"))
-                         .groupBy(F.bitmap_bucket_number("_at"))
-                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at"))).collect()):
-        part = np.frombuffer(bits, np.uint8)
-        start = (bucket - 1) * len(part)
-        room = marked[start:start + len(part)]
-        room |= part[:len(room)]
-
+    """(id, codes) of the documents in ``wanted(id)``, and perhaps a few others."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            at = batch.column(2).to_numpy()
-            kept = batch.filter(pa.array((marked[at >> 3] >> (at & 7) & 1).astype(bool)))
-            if kept.num_rows:
-                codes = [c.tobytes() for c in shingle_sets(Texts(kept.column(1)), width)]
-                yield pa.RecordBatch.from_arrays([kept.column(0), pa.array(codes, pa.binary())], ["id", "codes"])
+            codes = [c.tobytes() for c in shingle_sets(Texts(batch.column(1)), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["id", "codes"])
 
-    return documents.withColumn("_at", position - 1).mapInArrow(gather, "id long, codes binary")
+    return documents.where(maybe_in("id", wanted)).mapInArrow(gather, "id long, codes binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import embedding_duplicates, mixing, near_duplicates, nearest, packing, personal_data, sharding, toxicity
+from playmart.llm import embedding_duplicates, mixing, near_duplicates, nearest, packing, personal_data, repeats, sharding, toxicity
 
 SHARDS = 24
 SOURCE_EXPONENT = 0.85
@@ -110,3 +110,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *(counted(kind) for kind in personal_data.PATTERNS),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without strings of 100 bytes that start earlier in the corpus:
+    doc_id, n_bytes, n_removed, n_spans and the checksum of what is kept."""
+    left = repeats.remove_repeated_strings(_table(spark, folder, "documents"))
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 13 words that an earlier document has:
+    doc_id, n_words, n_removed and the checksum of what is kept."""
+    left = repeats.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

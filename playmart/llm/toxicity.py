@@ -22,9 +22,8 @@ BITS = 20
 
 def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) of every n-gram; feature 0 is present in every text."""
-    texts.prepare(LOWER_CODES)
     starts, ends, firsts = texts.words(IN_TERM)
-    words = texts.stretch(starts, ends)
+    words = texts.coded(LOWER_CODES).stretch(starts, ends)
     owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
     owners, codes = [owner], [words]
     for gap in (1, 2):
