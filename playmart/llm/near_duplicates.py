@@ -47,8 +47,8 @@ def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def half_keys(codes: np.ndarray) -> np.ndarray:
-    """The 2 * HALVES half keys of a set, each made of ROWS minima."""
+def half_keys(codes: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The 2 * HALVES half keys of a set, each made of ROWS minima, and a byte of each minimum."""
     count = 2 * HALVES * ROWS
     factors = np.random.default_rng(8).integers(0, 1 << 63, count, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
     least = np.full(count, ~np.uint64(0))
@@ -58,22 +58,23 @@ def half_keys(codes: np.ndarray) -> np.ndarray:
     keys = parts[:, 0]
     for row in range(1, ROWS):
         keys = join_codes(keys, parts[:, row])
-    return mix(keys + np.arange(2 * HALVES, dtype=np.uint64))
+    return mix(keys + np.arange(2 * HALVES, dtype=np.uint64)).astype(np.int64), (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """(id, size, set_code, halves) of each document's shingle set."""
+    """(id, size, set_code, halves, minima) of each document's shingle set."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = [(len(codes), int(np.bitwise_xor.reduce(mix(codes)).astype(np.int64)) if len(codes) else 0,
-                     half_keys(codes).astype(np.int64) if len(codes) else None)
+                     *(half_keys(codes) if len(codes) else (None, None)))
                     for codes in shingle_sets(Texts(batch.column(1)), width)]
-            sizes, set_codes, halves = zip(*rows, strict=True)
+            sizes, set_codes, halves, minima = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_codes, pa.int64()),
-                 pa.array(halves, pa.list_(pa.int64()))], ["id", "size", "set_code", "halves"])
+                 pa.array(halves, pa.list_(pa.int64())), pa.array(minima, pa.binary())],
+                ["id", "size", "set_code", "halves", "minima"])
 
-    return documents.mapInArrow(sketch, "id long, size long, set_code long, halves array<long>")
+    return documents.mapInArrow(sketch, "id long, size long, set_code long, halves array<long>, minima binary")
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -104,6 +105,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(decide, "a long, b long"))
 
 
+def _promising(pairs: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose minima agree far too rarely.
+
+    The share of equal minima estimates the similarity. Pairs are dropped only
+    four standard deviations below the limit, before their full sets are moved.
+    """
+    count, limit = 2 * HALVES * ROWS, percent / 100
+    least = count * limit - 4 * (count * limit * (1 - limit)) ** 0.5
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.uint8).reshape(-1, count) for at in (2, 3))
+            yield batch.filter(pa.array((left == right).sum(axis=1) >= least)).select([0, 1])
+
+    return (pairs.join(minima.select(F.col("id").alias("b"), F.col("minima").alias("right")), "b")
+            .join(minima.select(F.col("id").alias("a"), F.col("minima").alias("left")), "a")
+            .select("a", "b", "left", "right").mapInArrow(test, "a long, b long"))
+
+
+def _join_members(texts: DataFrame, members: DataFrame, minima: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components of the documents in ``members(key, id)`` by the links within each key.
+
+    First every member is compared with the smallest one of its key. Where a
+    key then still has several components, each member outside the largest
+    one is compared with all members that it is not connected to.
+    """
+    first = members.groupBy("key").agg(F.min("id").alias("a"))
+    tried = stored(members.join(first, "key").where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    links = _links(texts, tried, minima, width, percent)
+    found = connected_components(links)
+
+    placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
+              .select("key", "id", F.coalesce("component", "id").alias("component")))
+    open_keys = (placed.groupBy("key", "component").agg(F.count("*").alias("members"))
+                 .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component", "members").alias("largest"))
+                 .where("components > 1").select("key", "largest"))
+    placed = stored(placed.join(open_keys, "key"), "members")
+    outside = placed.where("component != largest").select("key", F.col("id").alias("other"), F.col("component").alias("apart"))
+    pairs = (placed.join(outside, "key").where("component != apart")
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    more = _links(texts, pairs.join(tried, ["a", "b"], "left_anti"), minima, width, percent)
+    return found if more.isEmpty() else connected_components(links.unionByName(more))
+
+
+def _links(texts: DataFrame, pairs: DataFrame, minima: DataFrame, width: int, percent: int) -> DataFrame:
+    """The similar ones of some candidate pairs, decided on full sets."""
+    pairs = stored(_promising(pairs, minima, percent), "pairs")
+    sets = _sets_of(texts, pairs.select("a").union(pairs.select("b")), width).dropDuplicates(["id"])
+    return stored(_similar(pairs, sets, percent), "links")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
@@ -115,16 +167,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     component with a null id; rows repeating an id are judged alike.
 
     A pair at exactly 75 % similarity becomes a candidate with a probability
-    of 99.7 %, more similar ones with more. Equal sets are joined first. In
-    each table every member is compared with the smallest one; whatever is
-    still apart afterwards is compared with the whole rest of its table, so no
-    candidate pair is left out, while large groups of copies cost one
-    comparison for each member.
+    of 99.7 %, more similar ones with more. Documents with equal sets are
+    compared as one. Groups whose members resemble the smallest one cost one
+    comparison for each member; no candidate pair is left undecided unless its
+    documents are already connected.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(_sketches(texts, width), "sketches")
     classes = (sketches.where("size > 0 and id is not null").groupBy("set_code", "size")
-               .agg(F.min("id").alias("id"), F.first("halves").alias("halves")))
+               .agg(F.min("id").alias("id"), F.first(F.struct("halves", "minima")).alias("sketch"))
+               .select("set_code", "size", "id", "sketch.*"))
     halves = classes.select("id", F.posexplode("halves").alias("part", "code"))
     shared = halves.groupBy("part", "code").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
     sides = halves.join(shared, ["part", "code"]).groupBy("id").agg(
@@ -133,28 +185,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     tables = (sides.select("id", F.explode("first").alias("first"), "second")
               .select("id", "first", F.explode("second").alias("second"))
               .select("id", F.xxhash64("first", "second").alias("key")))
-    hubs = tables.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    members = stored(tables.join(hubs, "key"), "members")
-
-    pairs = stored(members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    sets = _sets_of(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), width).dropDuplicates(["id"])
-    links = stored(_similar(pairs, sets, percent), "links")
-    joined = connected_components(links)
-
-    found = joined.select(F.col("node").alias("id"), "component")
-    placed = (members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-              .join(found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-              .withColumn("hub_component", F.coalesce("hub_component", "hub")))
-    apart = stored(placed.where("component != hub_component").select("key", F.col("id").alias("x"), F.col("component").alias("cx")), "apart")
-    rest = (placed.select("key", "id", "component", "hub").join(apart, "key")
-            .where((F.col("component") != F.col("cx")) & (F.col("id") != F.col("hub")))
-            .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        sets = _sets_of(texts, rest.select(F.col("a").alias("id")).union(rest.select("b")), width).dropDuplicates(["id"])
-        more = stored(_similar(rest, sets, percent), "links")
-        if not more.isEmpty():
-            joined = connected_components(links.unionByName(more))
+    shared = tables.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
+    joined = _join_members(texts, stored(tables.join(shared, "key"), "members"), classes.select("id", "minima"), width, percent)
 
     smallest = classes.select("set_code", "size", F.col("id").alias("node")).join(joined, "node", "left")
     return (sketches.join(smallest, ["set_code", "size"], "left")
