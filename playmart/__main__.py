@@ -4,7 +4,7 @@
     python -m playmart warehouse --input DIR --database NAME
     python -m playmart refresh --input DIR --database NAME --root DIR [--ds 2024-01-03]
     python -m playmart query-tables --input DIR --database NAME --extract DIR
-    python -m playmart incremental --input DIR --database NAME --root DIR
+    python -m playmart incremental --input DIR --database NAME --root DIR --batch-id ID
     python -m playmart stage --input DIR --database NAME --root DIR
     python -m playmart run playmart.plans.reports:top_songs_per_week --input DIR --output DIR
 
@@ -52,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     inc.add_argument("--input", required=True)
     inc.add_argument("--database", required=True)
     inc.add_argument("--root", required=True)
+    inc.add_argument("--batch-id", required=True,
+                     help="names this batch; running a batch again replaces its own plays only")
     st = sub.add_parser("stage", help="validate raw log lines, stage good ones, quarantine bad")
     st.add_argument("--input", required=True)
     st.add_argument("--database", required=True)
@@ -86,7 +88,8 @@ def main(argv: list[str] | None = None) -> int:
                                          args.extract)
     elif args.command == "incremental":
         incremental.merge_batch(spark, tables.log_events(spark, args.input),
-                                tables.song_records(spark, args.input), args.database, args.root)
+                                tables.song_records(spark, args.input), args.database, args.root,
+                                args.batch_id)
     elif args.command == "stage":
         ingest.validate_and_stage(spark, tables.log_lines(spark, args.input),
                                   tables.json_paths(spark, args.input), args.database,

@@ -8,6 +8,8 @@ Constraint and null-key checks are single aggregate passes per table.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,26 +36,37 @@ def _first_cell(spark: SparkSession, sql: str):
     return int(row[0])
 
 
-def run_rules(spark: SparkSession, rules: DataFrame, star: dict[str, DataFrame],
-              max_rules: int = 10_000) -> DataFrame:
+@contextmanager
+def _views(spark: SparkSession, star: dict[str, DataFrame]):
+    """The tables as temporary views; the caller's own views return afterwards."""
+    own = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    before = {name: spark.table(name) for name in star if name in own}
+    for name, df in star.items():
+        df.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name in star:
+            spark.catalog.dropTempView(name)
+        for name, df in before.items():
+            df.createOrReplaceTempView(name)
+
+
+def run_rules(spark: SparkSession, rules: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """Run rules in rule_id order against the given tables; stop at the first failure.
 
-    The tables are exposed to the rules' SQL as temporary views under their
-    star-schema names.
+    The rules' SQL sees the tables under their star-schema names. Rules are
+    read one partition at a time, so their number is not limited.
     """
-    for name, df in star.items():
-        df.createOrReplaceTempView(name)
-    specs = rules.orderBy("rule_id").limit(max_rules + 1).collect()
-    if len(specs) > max_rules:
-        raise ValueError(f"more than {max_rules} quality rules")
     report = []
-    for spec in specs:
-        actual = _first_cell(spark, spec["check_sql"])
-        expected = int(spec["expected_value"])
-        passed = actual is not None and actual == expected
-        report.append((int(spec["rule_id"]), spec["check_sql"], expected, actual, passed))
-        if not passed:
-            break
+    with _views(spark, star):
+        for spec in rules.orderBy("rule_id").toLocalIterator():
+            actual = _first_cell(spark, spec["check_sql"])
+            expected = int(spec["expected_value"])
+            passed = actual is not None and actual == expected
+            report.append((int(spec["rule_id"]), spec["check_sql"], expected, actual, passed))
+            if not passed:
+                break
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

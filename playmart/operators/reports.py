@@ -249,7 +249,7 @@ def catalog_match_rate(events: DataFrame, records: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ log hygiene
 def late_event_report(events: DataFrame) -> DataFrame:
-    file_day = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1))
+    file_day = F.regexp_substr("file_path", F.lit(r"\d{4}-\d{2}-\d{2}")).try_cast("date")
     days_late = F.datediff(file_day, tm.utc_date("ts"))
     return (events.groupBy("file_path")
             .agg(F.count(F.lit(1)).alias("rows"),

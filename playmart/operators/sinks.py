@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class LoadRejected(RuntimeError):
@@ -45,39 +46,57 @@ def append(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=False)
 
 
-def publish(df: DataFrame, table: str, root: str,
-            validate: Callable[[DataFrame], None] | None = None,
-            partition_by: list[str] | None = None) -> DataFrame:
-    """Replace ``table`` with ``df`` as a new version under ``root``.
+def write_version(df: DataFrame, table: str, root: str,
+                  validate: Callable[[DataFrame], None] | None = None,
+                  partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
+    """Write ``df`` as a new, not yet visible version of ``table``: (location, rows).
 
-    ``validate`` receives the written version and raises to reject it; the
-    catalog then still points at the previous version.
+    ``validate`` receives the written version and raises to reject it.
     """
-    spark = df.sparkSession
     location = f"{root.rstrip('/')}/{table.replace('.', '/')}/v-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    written = spark.read.schema(df.schema).parquet(location) if not partition_by \
-        else spark.read.parquet(location)
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(location)
+    written = df.sparkSession.read.schema(df.schema).parquet(location)
     if validate is not None:
         try:
             validate(written)
         except Exception as exc:
             raise LoadRejected(f"new version of {table} rejected: {exc}") from exc
-    if spark.catalog.tableExists(table):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'") \
-            .collect()
-        if current and current[0]["data_type"].strip().upper() == "MANAGED":
-            spark.sql(f"DROP TABLE {table}")
-        else:
+    return location, written
+
+
+def switch_version(spark: SparkSession, table: str, location: str, schema: StructType,
+                   partition_by: list[str] | None = None) -> DataFrame:
+    """Point ``table`` at a written version.
+
+    Plain external tables change their location in one step. Managed and
+    partitioned ones are registered anew under another name, partitions
+    included, and take the old table's place only when that has worked.
+    """
+    exists = spark.catalog.tableExists(table)
+    if exists and not partition_by:
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").first()
+        if kind and kind["data_type"].strip().upper() != "MANAGED":
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
             spark.catalog.refreshTable(table)
             return spark.table(table)
+    name = f"{table}_{uuid.uuid4().hex}" if exists else table
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{location}'")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    if exists:
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {table}")
     return spark.table(table)
+
+
+def publish(df: DataFrame, table: str, root: str,
+            validate: Callable[[DataFrame], None] | None = None,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Replace ``table`` with ``df`` as a new version under ``root``.
+
+    If ``validate`` rejects it, the table still shows the previous version.
+    """
+    location, _ = write_version(df, table, root, validate, partition_by)
+    return switch_version(df.sparkSession, table, location, df.schema, partition_by)

@@ -26,12 +26,16 @@ def _listener():
 
 
 def distinct_listeners_per_song(events: DataFrame, lg_k: int = SONG_LG_K) -> DataFrame:
-    """Per (song, artist): exact plays and estimated distinct listeners."""
+    """Per (song, artist): exact plays and estimated distinct listeners.
+
+    Theta sketches keep the hashes themselves up to 2 ** lg_k listeners, so
+    smaller counts are exact.
+    """
     return (plays(events).groupBy("song", "artist")
             .agg(F.count(F.lit(1)).alias("plays"),
-                 F.hll_sketch_agg(_listener(), lg_k).alias("_sk"))
+                 F.theta_sketch_agg(_listener(), lg_k).alias("_sk"))
             .select("song", "artist", "plays",
-                    F.hll_sketch_estimate("_sk").cast("double").alias("listeners")))
+                    F.theta_sketch_estimate("_sk").cast("double").alias("listeners")))
 
 
 def daily_listener_sketches(events: DataFrame, lg_k: int = DAILY_LG_K) -> DataFrame:

@@ -31,7 +31,7 @@ def _current(spark: SparkSession, table: str, empty: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, events: DataFrame, records: DataFrame, database: str,
-                root: str, batch_id: str = "0") -> dict[str, DataFrame]:
+                root: str, batch_id: str) -> dict[str, DataFrame]:
     """Merge one batch; returns the five tables as published.
 
     Rerunning a batch (same ``batch_id``) after a failure gives the same

@@ -155,8 +155,8 @@ _WAREHOUSE_TABLES = {
 }
 
 
-def warehouse_tables(staged_events: DataFrame, staged_songs: DataFrame) -> dict:
-    """The five star tables as the staged warehouse builds them."""
+def warehouse_tables(staged_events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> dict:
+    """The five star tables as the staged warehouse builds them, ids from ``first_id`` on."""
     p = staged_events.where(F.col("page") == "NextSong").alias("e")
     s = staged_songs.alias("s")
     joined = p.join(s, (F.col("e.song") == F.col("s.title"))
@@ -166,7 +166,7 @@ def warehouse_tables(staged_events: DataFrame, staged_songs: DataFrame) -> dict:
         tm.epoch_ms_to_ntz("e.ts").alias("start_time"), F.col("e.user_id"), F.col("e.level"),
         F.col("s.song_id"), F.col("s.artist_id"), F.col("e.location"), F.col("e.user_agent"))
     songplays = number_rows(rows, ["ts", "session_id", "item_in_session", "song_id", "artist_id"],
-                            "songplay_id", start=0).select("songplay_id", *FACT_COLUMNS)
+                            "songplay_id", start=first_id).select("songplay_id", *FACT_COLUMNS)
     plays = staged_events.where(F.col("page") == "NextSong")
     users = plays.select("user_id", "first_name", "last_name", "gender", "level").distinct()
     songs = staged_songs.select("song_id", "title", "artist_id", "year", "duration").distinct()
@@ -187,7 +187,8 @@ def load_warehouse(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
     """Stage both inputs, then append the five star tables; returns songplays.
 
     With ``reset`` the staging and star tables are dropped and created first;
-    without it a rerun appends everything again, as an append-only load does.
+    without it a rerun appends everything again, as an append-only load does,
+    with ids that continue after the last one.
     """
     sinks.create_database(spark, database)
     for name, ddl in _WAREHOUSE_TABLES.items():
@@ -201,8 +202,10 @@ def load_warehouse(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
     songs.select(*raw_json.STAGING_SONG_COLUMNS).write.insertInto(
         f"{database}.staging_songs", overwrite=True)
     bad_lines.unionByName(bad_songs).write.insertInto(f"{database}.quarantine", overwrite=True)
+    last_id = spark.table(f"{database}.songplays").agg(F.max("songplay_id")).first()[0]
     star = warehouse_tables(spark.table(f"{database}.staging_events"),
-                            spark.table(f"{database}.staging_songs"))
+                            spark.table(f"{database}.staging_songs"),
+                            first_id=0 if last_id is None else last_id + 1)
     for name in ("songplays", "users", "songs", "artists", "time"):
         sinks.append(star[name], f"{database}.{name}")
     return spark.table(f"{database}.songplays")
@@ -257,9 +260,10 @@ def hourly_refresh(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
     """Create, stage, replace fact and dimensions, then check; returns the report.
 
     ``params`` with a ``template`` limits staging to the log files under the
-    rendered path (one execution hour or day). Every table is replaced as a
-    new validated version, so a failed load leaves the previous tables and a
-    rerun after a stop gives the same tables. Rules run in rule_id order;
+    rendered path (one execution hour or day). All five star tables are
+    written and checked before the first is replaced, so a failed load, such as
+    one without song files, leaves the previous tables, and a rerun after a
+    stop gives the same tables. Rules run in rule_id order;
     the report is written before a failing rule fails the job.
     """
     sinks.create_database(spark, database)
@@ -275,12 +279,12 @@ def hourly_refresh(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
     sinks.publish(bad_lines.unionByName(bad_songs), f"{database}.quarantine", root)
 
     built = refresh_tables(staging_events, staging_songs)
-    star = {"songplays": sinks.publish(built["songplays"], f"{database}.songplays", root,
-                                       validate=_non_empty)}
-    for name in ("users", "songs", "artists"):
-        star[name] = sinks.publish(built[name], f"{database}.{name}", root)
-    star["time"] = sinks.publish(dims.dim_time_from_fact(star["songplays"]),
-                                 f"{database}.time", root)
+    versions = {name: sinks.write_version(df, f"{database}.{name}", root, validate=_non_empty)
+                for name, df in built.items()}
+    versions["time"] = sinks.write_version(dims.dim_time_from_fact(versions["songplays"][1]),
+                                           f"{database}.time", root, validate=_non_empty)
+    star = {name: sinks.switch_version(spark, f"{database}.{name}", location, written.schema)
+            for name, (location, written) in versions.items()}
     report = quality.run_rules(spark, rules, star)
     report = sinks.publish(report, f"{database}.quality_report", root)
     if fail_on_rule:

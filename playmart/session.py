@@ -2,14 +2,13 @@
 
 Jobs never pick machine-local folders on a cluster: scratch data (checkpoints,
 written datasets of registered jobs) lives under the cluster's
-``spark.checkpoint.dir`` or under ``spark.playmart.work.dir``. Only when neither
-is configured (a laptop or a test) does the library create a private folder.
+``spark.checkpoint.dir`` or under ``spark.playmart.work.dir``. When neither is
+configured it goes under ``spark.sql.warehouse.dir``, which executors share too.
 """
 
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,7 +47,7 @@ def build_session(master: str | None = None, app_name: str = "playmart",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder, creating a private one only when unset."""
+    """The reliable checkpoint folder; one under the warehouse if none is configured."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -57,9 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    local = tempfile.mkdtemp(prefix="playmart-checkpoint-")
-    log.warning("spark.checkpoint.dir is unset; using private folder %s", local)
-    sc.setCheckpointDir(local)
+    shared = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/playmart-checkpoints"
+    log.warning("spark.checkpoint.dir is unset; using %s", shared)
+    sc.setCheckpointDir(shared)
     return sc.getCheckpointDir()
 
 

@@ -18,7 +18,7 @@ def _relative(path_col, root: str):
     """Storage path made relative to the root (with its scheme removed)."""
     base = root.rstrip("/").split("://", 1)[-1].lstrip("/")
     stripped = F.regexp_replace(path_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    return F.regexp_replace(F.regexp_replace(stripped, r"^/+", ""), "^" + base + "/?", "")
+    return F.regexp_replace(F.regexp_replace(stripped, r"^/+", ""), r"^\Q" + base + r"\E/?", "")
 
 
 def read_whole_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:

@@ -18,7 +18,7 @@ def test_two_batches_equal_one(spark, sf_small, scratch_dir):
     cut = events.approxQuantile("ts", [0.5], 0.0)[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS inc_one LOCATION '{scratch_dir}/one'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS inc_two LOCATION '{scratch_dir}/two'")
-    one = merge_batch(spark, events, records, "inc_one", f"{scratch_dir}/one_v")
+    one = merge_batch(spark, events, records, "inc_one", f"{scratch_dir}/one_v", batch_id="all")
     merge_batch(spark, events.where(F.col("ts") < cut), records, "inc_two", f"{scratch_dir}/two_v",
                 batch_id="a")
     late = events.where(F.col("ts") >= cut)
