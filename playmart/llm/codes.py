@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LOWER_CODES = BYTE_CODES.copy()
@@ -52,7 +52,7 @@ class Sequences:
     """
 
     def __init__(self, units: np.ndarray, offsets: np.ndarray):
-        size = 1 << max(21, len(units).bit_length())
+        size = 1 << max(20, len(units).bit_length())
         self.offsets = offsets
         self._inverse = _powers(BASE_INVERSE, size)
         self._sums = np.zeros(len(units) + 1, np.uint64)

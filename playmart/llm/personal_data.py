@@ -117,7 +117,7 @@ def revealing_terms(texts: DataFrame, matches: DataFrame, threshold: float = 0.8
     pairs = stored(pairs, "terms")
     asked = stored(pairs.select("term").distinct(), "terms")
     known = (texts.select(F.explode(F.array_distinct(words("text"))).alias("term"))
-             .join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term")))
+             .groupBy("term").agg(F.count("*").alias("n_term")).join(asked, "term"))
     total = F.lit(float(max(2, texts.count())))
     share = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / F.log(total / F.col("n_value"))
     telling = pairs.join(known, "term").where(share >= threshold).select("value", "term")
@@ -161,12 +161,13 @@ def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     matches = stored(base_matches(texts), "matches")
     terms = stored(revealing_terms(texts, matches), "terms").withColumnsRenamed({"key": "_key", "pattern": "_pattern"})
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = documents.withColumn("_key", F.concat_ws(":", F.xxhash64(F.col(id_col), text), F.hash(text, F.col(id_col))))
-    clean = keyed.join(terms, "_key", "left").withColumn(
-        text_col, F.when(F.col("_pattern").isNull(), F.col(text_col))
-        .otherwise(F.regexp_replace(text_col, F.col("_pattern"), F.lit("[TERM]"))))
+    key = F.concat_ws(":", F.xxhash64(F.col(id_col), text), F.hash(text, F.col(id_col)))
+    clean = (documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), key.alias("_key"))
+             .join(terms, "_key", "left")
+             .withColumn("text", F.when(F.col("_pattern").isNull(), F.col("text"))
+                         .otherwise(F.regexp_replace("text", F.col("_pattern"), F.lit("[TERM]")))))
     for kind, pattern in PATTERNS.items():
-        values, between = F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0)), F.split(text_col, pattern, -1)
-        clean = clean.withColumn("_values", F.when(F.contains(text_col, F.lit(NEEDED.get(kind, ""))), values))
-        clean = clean.withColumn(text_col, F.when(F.size("_values") > 0, _replaced(kind, between)).otherwise(F.col(text_col)))
-    return clean.select(documents.columns)
+        values, between = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
+        clean = clean.withColumn("_values", F.when(F.contains("text", F.lit(NEEDED.get(kind, ""))), values))
+        clean = clean.withColumn("text", F.when(F.size("_values") > 0, _replaced(kind, between)).otherwise(F.col("text")))
+    return clean.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns))

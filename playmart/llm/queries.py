@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import embedding_duplicates, mixing, near_duplicates, nearest, packing, personal_data, repeats, sharding, toxicity
+from playmart.llm.storage import bounded_batches
 
 SHARDS = 24
 SOURCE_EXPONENT = 0.85
@@ -21,6 +22,7 @@ TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bounded_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -61,6 +63,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame):
     """Weights learned from about ``LABELLED_ROWS`` labelled documents."""
+    bounded_batches(documents.sparkSession)
     learned = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     return toxicity.fit_toxicity(toxicity.labelled_sample(documents.select("doc_id", "text"), learned, LABELLED_ROWS))
 

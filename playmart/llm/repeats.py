@@ -161,8 +161,9 @@ def remove_repeats(documents: DataFrame, units_of: Callable[[Texts], Sequences],
     ``units_of`` turns texts into sequences of unit codes, ``rest_of`` gives
     what is left of each text for a mask of removed units.
     """
-    last = F.lit((1 << 63) - 1)
-    texts = documents.select(F.coalesce(F.col(id_col).cast("long"), last).alias("doc"), F.col(text_col).alias("text"))
+    last = 1 << 62
+    unnamed = F.lit(last) + F.pmod(F.xxhash64(text_col), F.lit(last - 1))
+    texts = documents.select(F.coalesce(F.col(id_col).cast("long"), unnamed).alias("doc"), F.col(text_col).alias("text"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = window - anchor
 
@@ -226,7 +227,7 @@ def remove_repeats(documents: DataFrame, units_of: Callable[[Texts], Sequences],
     cut = texts.where(touched).join(found, "doc", "left").select("doc", "text", "covered", "single")
     schema = "doc long, n_units long, n_removed long, n_spans long, kept binary"
     return (whole.mapInArrow(finish, schema).unionByName(cut.mapInArrow(finish, schema))
-            .withColumn("doc", F.nullif("doc", last)).withColumnRenamed("doc", "doc_id"))
+            .withColumn("doc", F.when(F.col("doc") < last, F.col("doc"))).withColumnRenamed("doc", "doc_id"))
 
 
 def remove_repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -237,8 +238,9 @@ def remove_repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_c
     one; strings may overlap and are judged on the input. Returns doc_id,
     n_units (bytes), n_removed, n_spans (removed runs) and kept (binary, as a
     cut may fall inside a character). Null texts count as empty. Documents
-    without an id come last and are judged together; rows repeating an id and
-    text get equal results, as neither is earlier.
+    without an id come last, in an order given by their text. Rows repeating an
+    id and text get equal results, as neither is earlier; an id must not stand
+    for different texts, as what is found in one is cut from the others too.
     """
     def rest(texts: Texts, removed: np.ndarray) -> list[bytes]:
         return [texts.bytes[start:end][~removed[start:end]].tobytes()

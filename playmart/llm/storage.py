@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import fresh_location
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Hand Python tasks at most 8 MB at a time, unless the session sets a limit.
+
+    Batches are otherwise bounded by rows, and rows may hold very long texts.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and read it back.
 
     The copy cuts the lineage, survives lost executors and gives the planner
     exact sizes, so small tables are broadcast and large ones are not.
     """
+    bounded_batches(df.sparkSession)
     path = fresh_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
