@@ -1,9 +1,10 @@
 """Command line: run a job or any query function over a folder of input tables.
 
+    python -m playmart import-json --files DIR --output DIR
     python -m playmart lake --input DIR --output DIR
     python -m playmart warehouse --input DIR --database NAME
     python -m playmart refresh --input DIR --database NAME --root DIR [--ds 2024-01-03]
-    python -m playmart query-tables --input DIR --database NAME --extract DIR
+    python -m playmart query-tables --csv DIR --database NAME --extract DIR
     python -m playmart incremental --input DIR --database NAME --root DIR --batch-id ID
     python -m playmart stage --input DIR --database NAME --root DIR
     python -m playmart run playmart.plans.reports:top_songs_per_week --input DIR --output DIR
@@ -31,6 +32,9 @@ def _query(path: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="playmart")
     sub = parser.add_subparsers(dest="command", required=True)
+    raw = sub.add_parser("import-json", help="log_data and song_data folders -> input tables")
+    raw.add_argument("--files", required=True)
+    raw.add_argument("--output", required=True)
     lake = sub.add_parser("lake", help="write the five lake datasets")
     lake.add_argument("--input", required=True)
     lake.add_argument("--output", required=True)
@@ -45,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--root", required=True, help="folder for table versions")
     ref.add_argument("--ds", help="execution day; stage only that day's log files")
     qt = sub.add_parser("query-tables", help="CSV exports -> extract and keyed lookup tables")
-    qt.add_argument("--input", required=True)
+    source = qt.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", help="folder of daily CSV exports")
+    source.add_argument("--input", help="folder of input tables")
     qt.add_argument("--database", required=True)
     qt.add_argument("--extract", required=True)
     inc = sub.add_parser("incremental", help="merge a batch into an existing star schema")
@@ -65,10 +71,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"playmart-{args.command}")
-    from playmart.plans import incremental, ingest, jobs, lookup_tables
+    from playmart.plans import incremental, ingest, jobs, lookup_tables, raw_files
     from playmart.sources import tables
 
-    if args.command == "lake":
+    if args.command == "import-json":
+        raw_files.import_json_tree(spark, args.files, args.output)
+    elif args.command == "lake":
         build = jobs.build_lake_local if args.local else jobs.build_lake
         build(spark, args.input, args.output)
     elif args.command == "warehouse":
@@ -83,6 +91,8 @@ def main(argv: list[str] | None = None) -> int:
                             tables.song_files(spark, args.input),
                             tables.quality_rules(spark, args.input), args.database, args.root,
                             params=params, template=template)
+    elif args.command == "query-tables" and args.csv:
+        lookup_tables.load_query_tables(spark, args.csv, args.database, args.extract)
     elif args.command == "query-tables":
         lookup_tables.build_query_tables(tables.csv_events(spark, args.input), args.database,
                                          args.extract)

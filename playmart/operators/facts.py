@@ -43,7 +43,8 @@ def songplays_lookup(events: DataFrame, records: DataFrame) -> DataFrame:
     """Exactly one row per play, ids from 1 in event order.
 
     The catalog is reduced to one row per match key before the join, so the
-    join cannot fan out; a play without a match keeps NULL ids.
+    join cannot fan out; a play without a match keeps NULL ids. Plays equal in
+    event order are numbered by what they matched, so the join comes first.
     """
     p = _play_side(events).alias("p")
     cat = first_match_per_key(catalog_song_artist(records)).alias("c")
@@ -86,56 +87,36 @@ def songplays_hashed(events: DataFrame, records: DataFrame) -> DataFrame:
         *_fact_columns(start))
 
 
-def lake_catalog(records: DataFrame) -> DataFrame:
-    """Row-distinct songs joined to row-distinct artists on artist_id.
+def _lake_matches(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays with each exact match among the songs, once per artist row of that name.
 
-    The lake job full-outer-joins them, but only rows with a title, a name
-    and a duration can match a play, so for matching the inner join is the
-    same set of candidates.
+    Artist rows are counted per (artist_id, name) before they meet the songs,
+    which keeps the catalog small; only matched plays are repeated. Unmatched
+    plays are kept with NULL ids.
     """
-    songs = dim_songs_distinct(records)
-    artists = dim_artists_distinct(records).select("artist_id", "name")
-    return songs.join(artists, "artist_id").select("song_id", "title", "artist_id",
-                                                   "name", "duration")
+    counts = (artists.where(F.col("name").isNotNull())
+              .groupBy("artist_id", "name").agg(F.count(F.lit(1)).alias("_n")))
+    cat = songs.select("song_id", "title", "artist_id", "duration").join(counts, "artist_id").alias("c")
+    p = _play_side(events).alias("p")
+    return (p.join(cat, exact_key(p, cat), "left")
+            .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.coalesce("_n", F.lit(1))))))
 
 
-def songplays_lake(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Every (play, catalog row) exact match; unmatched plays kept with NULL ids.
+def _lake_columns() -> list:
+    """start_time in whole seconds as an instant; user_id stays text."""
+    return [tm.epoch_s_to_instant("p.ts").alias("start_time"),
+            F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
+            F.col("sessionId").alias("session_id"), "location",
+            F.col("userAgent").alias("user_agent")]
 
-    start_time is whole seconds as an instant; user_id stays text.
-    """
-    p = _play_side(events).alias("p")
-    cat = lake_catalog(records).alias("c")
-    joined = p.join(cat, exact_key(p, cat), "left")
-    start = tm.epoch_s_to_instant("p.ts")
+
+def songplays_lake(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Plays matched with row-distinct songs and artists, with their year and month."""
     wall = tm.epoch_s_to_ntz("p.ts")
-    return joined.select(
-        start.alias("start_time"), F.col("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").alias("session_id"),
-        "location", F.col("userAgent").alias("user_agent"),
-        F.year(wall).alias("year"), F.month(wall).alias("month"))
+    return (_lake_matches(events, dim_songs_distinct(records), dim_artists_distinct(records))
+            .select(*_lake_columns(), F.year(wall).alias("year"), F.month(wall).alias("month")))
 
 
 def songplays_lake_local(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Lake fact without any deduplication of the catalog.
-
-    Every record is both a song row and an artist row, so a matched play
-    repeats once per matching song record times each record of its artist
-    that carries the play's artist name. Artist rows are first counted per
-    (artist_id, name), which keeps the catalog small; the repeats are then
-    produced by ``explode(sequence(1, n))`` on the matched rows only.
-    """
-    songs = records.select("song_id", "title", "artist_id", "duration")
-    artist_counts = (artists_projection(records).where(F.col("name").isNotNull())
-                     .groupBy("artist_id", "name").agg(F.count(F.lit(1)).alias("_n")))
-    cat = songs.join(artist_counts, "artist_id").alias("c")
-    p = _play_side(events).alias("p")
-    joined = p.join(cat, exact_key(p, cat), "left")
-    repeated = joined.withColumn("_rep", F.explode(F.sequence(F.lit(1),
-                                                              F.coalesce("_n", F.lit(1)))))
-    return repeated.select(
-        tm.epoch_s_to_instant("p.ts").alias("start_time"),
-        F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
-
+    """Lake fact without any deduplication: every record is a song row and an artist row."""
+    return _lake_matches(events, records, artists_projection(records)).select(*_lake_columns())

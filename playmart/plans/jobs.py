@@ -82,10 +82,15 @@ def build_lake(spark: SparkSession, input_folder: str, output: str,
         F.col("lastName").alias("last_name"), "gender", "level").distinct()
     _write(users, f"{output}/users")
     _write(dims.dim_time_lake(events), f"{output}/time", ["year", "month"])
-    _write(facts.songplays_lake(events, records), f"{output}/songplays", ["year", "month"])
+    write_lake_songplays(events, records, output)
     return output
 
 
+def write_lake_songplays(events: DataFrame, records: DataFrame, output: str) -> None:
+    """The songplays dataset of the lake, partitioned by year and month."""
+    _write(facts.songplays_lake(events, records), f"{output}/songplays", ["year", "month"])
+
+
 def read_lake_songplays(spark: SparkSession, output: str) -> DataFrame:
     """The written songplays with their declared schema (partition types kept)."""
     return spark.read.schema(LAKE_SONGPLAYS_SCHEMA).parquet(f"{output}/songplays")
@@ -105,8 +110,10 @@ def lake_month(spark: SparkSession, output: str, year: int, month: int) -> DataF
 
 def lake_month_plays(spark: SparkSession, folder: str, year: int = 2024,
                      month: int = 1) -> DataFrame:
-    """Build the lake over a folder, then read back one month's partition."""
-    out = build_lake(spark, folder, fresh_location(spark, "lake"))
+    """Write the lake's songplays over a folder, then read back one month's partition."""
+    records, events = _read_declared(spark, folder)
+    out = fresh_location(spark, "lake")
+    write_lake_songplays(events, records, out)
     return lake_month(spark, out, year, month)
 
 
@@ -346,9 +353,14 @@ def null_key_counts(spark: SparkSession, folder: str, fail: bool = False) -> Dat
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """NOT NULL and primary-key violations of the five tables the refresh loads."""
+    """NOT NULL and primary-key violations of the five tables the refresh loads.
+
+    The fact is stored once, as two of the tables are checked from it.
+    """
     events, records = tables.log_events(spark, folder), tables.song_records(spark, folder)
-    fact = facts.songplays_hashed(events, records)
+    stored = fresh_location(spark, "checked_fact")
+    facts.songplays_hashed(events, records).write.parquet(stored)
+    fact = spark.read.parquet(stored)
     parts = [
         quality.constraint_violations("songplays", fact, "songplay_id",
                                       ["songplay_id", "start_time", "user_id"]),

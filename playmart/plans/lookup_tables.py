@@ -51,6 +51,12 @@ def build_query_tables(csv_rows: DataFrame, database: str, extract_path: str,
     return extract
 
 
+def load_query_tables(spark: SparkSession, csv_folder: str, database: str,
+                      extract_path: str) -> DataFrame:
+    """Run the lookup-table job over a folder of daily CSV exports; returns the extract."""
+    return build_query_tables(csv.read_event_csvs(spark, csv_folder), database, extract_path)
+
+
 def session_query_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the lookup-table job over a folder's CSV rows; returns the extract."""
     out = fresh_location(spark, "query_tables")

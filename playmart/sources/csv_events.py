@@ -28,7 +28,9 @@ _INT_FIELDS = ("itemInSession", "sessionId", "status", "userId")
 def read_event_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """All daily CSV files under a folder as text rows, with their source file.
 
-    Every field is read as text; empty fields stay '' (not NULL), doubled
+    ``line_no`` grows down each file but leaves gaps between files: one task
+    reads a file from top to bottom, so no shuffle is needed to order its
+    rows. Every field is read as text; empty fields stay '' (not NULL), doubled
     quotes are unescaped, and nothing is trimmed.
     """
     df = (spark.read
@@ -38,7 +40,8 @@ def read_event_csvs(spark: SparkSession, folder: str) -> DataFrame:
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("encoding", "UTF-8").option("mode", "FAILFAST")
           .schema(CSV_SCHEMA).csv(folder))
-    return (df.select(F.col("_metadata.file_path").alias("source_file"), *CSV_FIELDS)
+    return (df.select(F.col("_metadata.file_path").alias("source_file"),
+                      F.monotonically_increasing_id().alias("line_no"), *CSV_FIELDS)
               .na.fill("", CSV_FIELDS))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from playmart.sources import raw_json
+from playmart.operators import lookups
+from playmart.plans import jobs, raw_files
+from playmart.sources import csv_events, raw_json
 from playmart.sources.files import read_line_files, read_whole_files
 
 
@@ -33,3 +35,31 @@ def test_tree_readers(spark, scratch_dir):
     good, rejected = raw_json.first_record_per_file(whole.where("file_path like 'song_data/%'"))
     assert [(r.song_id, r.year) for r in good.collect()] == [("S1", 1999)]
     assert rejected.count() == 0
+
+
+def test_lake_from_json_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "files")
+    play = '{"artist":"A","song":"T","length":2.5,"page":"NextSong","ts":1704067200000,"userId":"7","sessionId":1}'
+    _write(root, "log_data/2024/01/2024-01-01-events.json", play + '\n{"page":"Home","ts":1}\n')
+    for name in ("TR1", "TR2"):  # the same song in two files
+        _write(root, f"song_data/A/B/C/{name}.json",
+               '{"song_id":"S1","title":"T","artist_id":"R1","artist_name":"A","duration":2.5,"year":1999}')
+    tables = os.path.join(scratch_dir, "tables")
+    raw_files.import_json_tree(spark, root, tables)
+    jobs.build_lake(spark, tables, f"{tables}/lake")
+    got = jobs.read_lake_songplays(spark, f"{tables}/lake").collect()
+    assert [(r.user_id, r.song_id, r.artist_id, r.year, r.month) for r in got] == [("7", "S1", "R1", 2024, 1)]
+
+
+def test_last_csv_row_of_a_session_item_wins(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "csv")
+    header = ",".join(csv_events.CSV_FIELDS)
+
+    def row(artist):
+        values = {"artist": artist, "song": "T", "length": "1.5", "sessionId": "1", "itemInSession": "2"}
+        return ",".join(values.get(name, "") for name in csv_events.CSV_FIELDS)
+
+    _write(root, "2024-01-01-events.csv", "\n".join([header, row("old"), row("older"), row("")]) + "\n")
+    _write(root, "2024-01-02-events.csv", "\n".join([header, row("first"), row("last")]) + "\n")
+    got = lookups.session_song(csv_events.read_event_csvs(spark, root)).collect()
+    assert [(r.session_id, r.item_in_session, r.artist) for r in got] == [(1, 2, "last")]
