@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.codes import LOWER_CODES, Texts, chunks, join_codes, mix
@@ -21,6 +21,7 @@ from playmart.llm.membership import maybe_in
 from playmart.llm.storage import stored
 
 HALVES, ROWS = 12, 3
+WORDS = 16
 
 
 def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
@@ -61,20 +62,28 @@ def half_keys(codes: np.ndarray) -> tuple[np.ndarray, bytes]:
     return mix(keys + np.arange(2 * HALVES, dtype=np.uint64)).astype(np.int64), (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
+def bitmap(codes: np.ndarray) -> np.ndarray:
+    """WORDS numbers of 64 bits, in which each code of a set marks one bit."""
+    marked = np.zeros(64 * WORDS, np.uint8)
+    marked[mix(codes) % np.uint64(len(marked))] = 1
+    return np.packbits(marked).view(np.int64)
+
+
 def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """(id, size, set_code, halves, minima) of each document's shingle set."""
+    """(id, size, set_code, halves, minima, bits) of each document's shingle set."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = [(len(codes), int(np.bitwise_xor.reduce(mix(codes)).astype(np.int64)) if len(codes) else 0,
-                     *(half_keys(codes) if len(codes) else (None, None)))
+                     *((*half_keys(codes), bitmap(codes)) if len(codes) else (None, None, None)))
                     for codes in shingle_sets(Texts(batch.column(1)), width)]
-            sizes, set_codes, halves, minima = zip(*rows, strict=True)
+            sizes, set_codes, halves, minima, bits = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_codes, pa.int64()),
-                 pa.array(halves, pa.list_(pa.int64())), pa.array(minima, pa.binary())],
-                ["id", "size", "set_code", "halves", "minima"])
+                 pa.array(halves, pa.list_(pa.int64())), pa.array(minima, pa.binary()), pa.array(bits, pa.list_(pa.int64()))],
+                ["id", "size", "set_code", "halves", "minima", "bits"])
 
-    return documents.mapInArrow(sketch, "id long, size long, set_code long, halves array<long>, minima binary")
+    return documents.mapInArrow(
+        sketch, "id long, size long, set_code long, halves array<long>, minima binary, bits array<long>")
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -124,13 +133,28 @@ def _promising(pairs: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(test, "a long, b long"))
 
 
-def _join_members(texts: DataFrame, members: DataFrame, minima: DataFrame, width: int, percent: int) -> DataFrame:
+def _may_be_similar(percent: int) -> Column:
+    """False for pairs (size, bits), (other_size, other_bits) that cannot reach ``percent``.
+
+    Similar sets differ in at most (100 - percent) / (100 + percent) of their
+    summed sizes, and every bit in which two bitmaps differ stands for at least
+    one element that only one of the sets has.
+    """
+    differing = sum((F.bit_count(F.get("bits", F.lit(at)).bitwiseXOR(F.get("other_bits", F.lit(at)))) for at in range(WORDS)),
+                    F.lit(0))
+    return differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
+def _join_members(texts: DataFrame, members: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of the documents in ``members(key, id)`` by the links within each key.
 
     First every member is compared with the smallest one of its key. Where a
     key then still has several components, each member outside the largest
-    one is compared with all members that it is not connected to.
+    one is compared with all members that it is not connected to. The join
+    that finds these pairs tests their bitmaps, so it puts out only pairs that
+    may be similar, not all pairs of a group.
     """
+    minima = sketches.select("id", "minima")
     first = members.groupBy("key").agg(F.min("id").alias("a"))
     tried = stored(members.join(first, "key").where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
     links = _links(texts, tried, minima, width, percent)
@@ -141,9 +165,10 @@ def _join_members(texts: DataFrame, members: DataFrame, minima: DataFrame, width
     open_keys = (placed.groupBy("key", "component").agg(F.count("*").alias("members"))
                  .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component", "members").alias("largest"))
                  .where("components > 1").select("key", "largest"))
-    placed = stored(placed.join(open_keys, "key"), "members")
-    outside = placed.where("component != largest").select("key", F.col("id").alias("other"), F.col("component").alias("apart"))
-    pairs = (placed.join(outside, "key").where("component != apart")
+    placed = stored(placed.join(open_keys, "key").join(sketches.select("id", "size", "bits"), "id"), "members")
+    outside = placed.where("component != largest").select("key", F.col("id").alias("other"), F.col("component").alias("apart"),
+                                                          F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    pairs = (placed.join(outside, "key").where((F.col("component") != F.col("apart")) & _may_be_similar(percent))
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     more = _links(texts, pairs.join(tried, ["a", "b"], "left_anti"), minima, width, percent)
     return found if more.isEmpty() else connected_components(links.unionByName(more))
@@ -175,7 +200,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(_sketches(texts, width), "sketches")
     classes = (sketches.where("size > 0 and id is not null").groupBy("set_code", "size")
-               .agg(F.min("id").alias("id"), F.first(F.struct("halves", "minima")).alias("sketch"))
+               .agg(F.min("id").alias("id"), F.first(F.struct("halves", "minima", "bits")).alias("sketch"))
                .select("set_code", "size", "id", "sketch.*"))
     halves = classes.select("id", F.posexplode("halves").alias("part", "code"))
     shared = halves.groupBy("part", "code").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
@@ -185,8 +210,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     tables = (sides.select("id", F.explode("first").alias("first"), "second")
               .select("id", "first", F.explode("second").alias("second"))
               .select("id", F.xxhash64("first", "second").alias("key")))
-    shared = tables.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
-    joined = _join_members(texts, stored(tables.join(shared, "key"), "members"), classes.select("id", "minima"), width, percent)
+    # Similar documents meet under many keys; of keys with the same members one is enough.
+    shared = (tables.groupBy("key").agg(F.count("*").alias("_n"), F.bit_xor(F.xxhash64("id")).alias("_ids"),
+                                        F.min("id").alias("_first")).where("_n > 1")
+              .groupBy("_n", "_ids", "_first").agg(F.min("key").alias("key")).select("key"))
+    joined = _join_members(texts, stored(tables.join(shared, "key"), "members"), classes, width, percent)
 
     smallest = classes.select("set_code", "size", F.col("id").alias("node")).join(joined, "node", "left")
     return (sketches.join(smallest, ["set_code", "size"], "left")

@@ -74,6 +74,22 @@ def test_near_duplicates(spark, texts):
         i + 1: (len(sets[i]), c + 1, c == i) for i, c in enumerate(component)}
 
 
+def test_bitmaps_never_reject_similar_sets(spark):
+    rng = np.random.default_rng(3)
+    rows, similar = [], []
+    for size in (1, 7, 150, 3000):
+        for changed in np.linspace(0, 0.4, 60):
+            left = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            right = np.where(rng.random(size) < changed, rng.integers(0, 1 << 63, size, dtype=np.uint64), left)
+            both = len(np.intersect1d(left, right))
+            similar.append(100 * both >= 75 * (2 * size - both))
+            rows.append((len(rows), size, near_duplicates.bitmap(left).tolist(), size, near_duplicates.bitmap(right).tolist()))
+    table = spark.createDataFrame(rows, "at int, size long, bits array<long>, other_size long, other_bits array<long>")
+    passed = {row.at for row in table.where(near_duplicates._may_be_similar(75)).collect()}
+    assert passed >= {at for at, is_similar in enumerate(similar) if is_similar}
+    assert len(passed & set(range(120, 180))) < sum(similar[120:180]) + 15
+
+
 # Made-up contact details; none belongs to anyone.
 CONTACTS = {
     "a@b.c_d@e.f x": "[EMAIL][EMAIL] x",
