@@ -155,7 +155,9 @@ def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     """``documents`` with personal data replaced by its kind, such as ``[EMAIL]``.
 
     Words that reveal a protected value are generalised to ``[TERM]`` in the
-    texts that name it. Null texts stay null; other columns are unchanged.
+    texts that name it, after the values: a word changed inside an address
+    would leave the rest of the address unrecognised. Null texts stay null;
+    other columns are unchanged.
     """
     texts = _keyed(documents, id_col, text_col)
     matches = stored(base_matches(texts), "matches")
@@ -163,11 +165,12 @@ def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     key = F.concat_ws(":", F.xxhash64(F.col(id_col), text), F.hash(text, F.col(id_col)))
     clean = (documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), key.alias("_key"))
-             .join(terms, "_key", "left")
-             .withColumn("text", F.when(F.col("_pattern").isNull(), F.col("text"))
-                         .otherwise(F.regexp_replace("text", F.col("_pattern"), F.lit("[TERM]")))))
+             .join(terms, "_key", "left"))
     for kind, pattern in PATTERNS.items():
         values, between = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
         clean = clean.withColumn("_values", F.when(F.contains("text", F.lit(NEEDED.get(kind, ""))), values))
         clean = clean.withColumn("text", F.when(F.size("_values") > 0, _replaced(kind, between)).otherwise(F.col("text")))
+    outside = F.concat(F.lit(rf"(?<!\[(?=(?:{'|'.join(PATTERNS).upper()})\]))"), F.col("_pattern"))
+    clean = clean.withColumn("text", F.when(F.col("_pattern").isNull(), F.col("text"))
+                             .otherwise(F.regexp_replace("text", outside, F.lit("[TERM]"))))
     return clean.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns))

@@ -119,6 +119,14 @@ def test_words_that_reveal_a_value_are_hidden(spark):
     assert [r.text for r in rows[5:]] == texts[5:]
 
 
+def test_words_inside_addresses_leave_no_part_of_them(spark):
+    # Made-up addresses and numbers; none belongs to anyone.
+    rng = random.Random(4)
+    texts = [f"{_prose(rng, 6)} Email Zanthor +1 602 555 9039 {_prose(rng, 6)} jdoe{i}@zanthor.com" for i in range(5)]
+    rows = personal_data.remove_personal_data(_documents(spark, texts + [_prose(rng, 20) for _ in range(200)])).orderBy("doc_id").collect()
+    assert all("[TERM] [TERM] [PHONE]" in r.text and r.text.endswith(" [EMAIL]") for r in rows[:5])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, _prose(rng, 60) + (" you idiot! " if i % 4 == 0 else " ") + _prose(rng, 60), int(i % 4 == 0)) for i in range(800)]
