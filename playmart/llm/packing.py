@@ -8,7 +8,6 @@ into the open sequence with the least room that still holds it.
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+SCHEMA = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
           "sequence_id long, offset long")
+BATCH_PIECES = 1024
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 
@@ -101,17 +101,17 @@ def best_fit_decreasing(lengths: np.ndarray, length: int) -> tuple[np.ndarray, n
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048,
                    end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
-                   group_pieces: int = 200_000) -> DataFrame:
+                   group_pieces: int = 200_000, group_tokens: int = 1 << 24) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence.
 
     A document is its token ids followed by ``end_id``; null and empty texts
-    are just ``end_id``. Pieces are [start, start + length) of that list;
-    ``ids_crc32`` is the checksum of their ids as little-endian 32-bit numbers.
+    are just ``end_id``. Pieces are [start, start + length) of that list, given
+    in ``ids``; a sequence is the ids of its pieces, in order of ``offset``.
     Rows with null or repeated ids are packed like any others.
 
-    Each task packs the documents it reads, in groups of ``group_pieces``
-    pieces, so nothing is shuffled and memory is bounded; a group leaves at
-    most a few sequences partly filled. ``tokenizer_file`` is read through
+    Each task packs the documents it reads, in groups that end at
+    ``group_pieces`` pieces or ``group_tokens`` tokens, so nothing is shuffled
+    and memory is bounded; a group leaves at most a few sequences partly filled. ``tokenizer_file`` is read through
     Spark and may lie in any file system it knows.
     """
     spark = documents.sparkSession
@@ -120,28 +120,31 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(description)
         allowed = set(encoder.special_tokens_set)
-        task, used, pieces = TaskContext.get().partitionId() << 40, 0, []
+        task, used, pieces, tokens = TaskContext.get().partitionId() << 40, 0, [], 0
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal used
-            columns = list(zip(*pieces, strict=True))
-            sequence, offset, count = best_fit_decreasing(np.array(columns[2]), length)
-            columns += [sequence + task + used, offset]
+            doc_ids, starts, ids, totals = zip(*pieces, strict=True)
+            lengths = np.array([len(piece) for piece in ids])
+            sequence, offset, count = best_fit_decreasing(lengths, length)
+            lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype("i4"), np.concatenate(ids))
+            columns = [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths), lists,
+                       pa.array(totals, pa.int64()), pa.array(sequence + task + used), pa.array(offset)]
             used += count
-            names = [field.split()[0] for field in SCHEMA.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            group = pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in SCHEMA.split(", ")])
+            yield from (group.slice(at, BATCH_PIECES) for at in range(0, len(pieces), BATCH_PIECES))
 
         for batch in batches:
             for doc_id, text in zip(*batch.columns, strict=True):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special=allowed), end_id], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special=allowed), end_id], "i4")
                 for start in range(0, len(ids), length):
-                    piece = ids[start:start + length]
-                    pieces.append((doc_id.as_py(), start, len(piece), zlib.crc32(piece), len(ids)))
-                if len(pieces) >= group_pieces:
-                    yield packed()
-                    pieces.clear()
+                    pieces.append((doc_id.as_py(), start, ids[start:start + length], len(ids)))
+                tokens += len(ids)
+                if len(pieces) >= group_pieces or tokens >= group_tokens:
+                    yield from packed()
+                    pieces, tokens = [], 0
         if pieces:
-            yield packed()
+            yield from packed()
 
     return (documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(pack, SCHEMA))

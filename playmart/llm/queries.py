@@ -7,7 +7,9 @@ with the columns its docstring names.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,17 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 2048 tokens.
 
-    The tokenizer file is looked up in the folder TOKENIZER_DIR names.
+    ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit
+    numbers. The tokenizer file is looked up in the folder TOKENIZER_DIR names.
     """
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+    checksum = F.arrow_udf(ids_checksum, "long")
+    return packed.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ids_checksum(ids: pa.Array) -> pa.Array:
+    """CRC32 of each list of ids as little-endian 32-bit numbers."""
+    return pa.array([zlib.crc32(piece.values.to_numpy().astype("<i4")) for piece in ids], pa.int64())
 
 
 def tokenizer_file() -> str:

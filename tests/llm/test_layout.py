@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from playmart.llm import embedding_duplicates, mixing, nearest, packing, sharding
+from playmart.llm import embedding_duplicates, mixing, nearest, packing, queries, sharding
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -74,7 +74,7 @@ def test_packed_pieces_give_back_every_document(spark):
     for doc_id, text in enumerate(texts):
         ids, at = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4"), 0
         for piece in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start):
-            assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (at, zlib.crc32(ids[at:at + piece.length].tobytes()), len(ids))
+            assert (piece.start, piece.ids, piece.doc_tokens) == (at, ids[at:at + piece.length].tolist(), len(ids))
             at += piece.length
         assert at == len(ids)
     sequences = {}
@@ -84,6 +84,17 @@ def test_packed_pieces_give_back_every_document(spark):
     assert max(sequences.values()) <= 2048 and sum(sequences.values()) > 0.95 * 2048 * len(sequences)
 
 
+@pytest.mark.skipif(not os.path.exists(FILE), reason="needs the tokenizer files")
+def test_checksums_of_packed_pieces(spark, tmp_path):
+    texts = [None, "It's 5 naïve tests", "long " * 9000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_sequences(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_file(FILE)
+    ids = [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4") for text in texts]
+    assert sum(r.length for r in rows) == sum(map(len, ids))
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes()) for r in rows)
+
+
 @pytest.fixture(scope="module")
 def vectors():
     rng = np.random.default_rng(7)
