@@ -18,6 +18,9 @@ from playmart.llm import mixing, near_duplicates, packing, personal_data, querie
 from playmart.llm.storage import stored
 from playmart.session import build_session
 
+MIX_ORDER = ("mix_slot", "mix_offset")
+RANGE_TOKENS = 1 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the labels does not find toxic."""
@@ -38,14 +41,18 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in mixed order, those of small sources repeated to reach their share."""
+    """All documents with their place in the mix, those of small sources repeated to reach their share."""
     mixed = mixing.mix_sources(docs, mixing.tempered_shares(docs, queries.SOURCE_EXPONENT))
-    return mixed.orderBy("mix_slot", "mix_offset").select(docs.columns)
+    return mixed.select(*docs.columns, *MIX_ORDER)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all documents in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file())
+    """Pieces of all documents in training sequences of 2048 tokens.
+
+    Sequences are numbered in the order of the mix: each ``RANGE_TOKENS`` of it
+    are packed by themselves, so every prefix holds the sources' shares.
+    """
+    return packing.pack_documents(docs.orderBy(*MIX_ORDER), queries.tokenizer_file(), group_tokens=RANGE_TOKENS)
 
 
 STAGES = [

@@ -111,8 +111,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
 
     Each task packs the documents it reads, in groups that end at
     ``group_pieces`` pieces or ``group_tokens`` tokens, so nothing is shuffled
-    and memory is bounded; a group leaves at most a few sequences partly filled. ``tokenizer_file`` is read through
-    Spark and may lie in any file system it knows.
+    and memory is bounded; a group leaves at most a few sequences partly filled.
+    Later groups have higher sequence ids, so sorted documents stay in order up
+    to a group. ``tokenizer_file`` is read through Spark and may lie in any file
+    system it knows.
     """
     spark = documents.sparkSession
     description = spark.read.text(tokenizer_file, wholetext=True).first()[0]

@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from playmart.llm import embedding_duplicates, mixing, nearest, packing, queries, sharding
+from playmart.llm.storage import stored
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -95,6 +97,18 @@ def test_checksums_of_packed_pieces(spark, tmp_path):
     assert all(r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes()) for r in rows)
 
 
+@pytest.mark.skipif(not os.path.exists(FILE), reason="needs the tokenizer files")
+def test_packed_sequences_keep_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "RANGE_TOKENS", 1 << 15)
+    rows = [(i, "red " * 4000, "long") for i in range(100)] + [(1000 + i, "red " * 40, "short") for i in range(10_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = stored(corpus_pipeline.mix_sources(spark, table, ""), "mixed")
+    pieces = sorted(corpus_pipeline.pack(spark, mixed, "").collect(), key=lambda r: (r.sequence_id, r.offset))
+    total = np.cumsum([r.length for r in pieces])
+    own = np.cumsum([r.length * (r.doc_id < 1000) for r in pieces])
+    assert total[-1] > 700_000 and abs(own - total / 2).max() < 70_000
+
+
 @pytest.fixture(scope="module")
 def vectors():
     rng = np.random.default_rng(7)
