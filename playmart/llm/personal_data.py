@@ -51,11 +51,15 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _key(doc_id: Column, text: Column) -> Column:
+    """Key of a document; equal texts share all of it but the last part."""
+    return F.concat_ws(":", F.xxhash64(text), F.hash(text), F.xxhash64(doc_id))
+
+
 def _keyed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, text, key); rows equal in id and text share a key."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return documents.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn(
-        "key", F.concat_ws(":", F.xxhash64("doc_id", "text"), F.hash("text", "doc_id")))
+    return documents.select(F.col(id_col).alias("doc_id"), text.alias("text"), _key(F.col(id_col), text).alias("key"))
 
 
 def _matches(texts: DataFrame, patterns: dict[str, str | Column]) -> DataFrame:
@@ -94,36 +98,51 @@ def base_matches(texts: DataFrame) -> DataFrame:
     return _matches(texts, PATTERNS).where(valid)
 
 
-def revealing_terms(texts: DataFrame, matches: DataFrame, threshold: float = 0.8, contexts: int = 3) -> DataFrame:
+def revealing_terms(texts: DataFrame, matches: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
     """(key, pattern): for texts naming a protected value, the words that reveal it.
 
     A word t near value e discloses PMI(t, e) / IC(e) of it: 1 if t occurs with
-    e only, 0 if independently. Words at ``threshold`` or more are returned,
-    if seen with the value in ``contexts`` different surroundings, so that
-    copies of one passage prove nothing. Document frequencies are counted over
-    all texts, for the words in question.
+    e only, 0 if independently. Words at ``threshold`` or more are returned, if
+    ``support`` texts hold both. All counts are of different texts, so copies
+    of a document neither prove nor hide anything.
     """
     def words(text: str) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))
 
+    same = F.substring_index("key", ":", 2).alias("same")
+    copies = stored(texts.groupBy(same).agg(F.count("*").alias("n_copies")).where("n_copies > 1"), "copies")
+    total = float(texts.count() - (copies.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0))
+
     near = matches.withColumns({"_before": words("before"), "_after": words("after")}).select(
-        "key", "value", F.concat(F.slice("_before", F.greatest(F.size("_before") - NEARBY + 1, F.lit(1)), NEARBY),
-                                 F.slice("_after", 1, NEARBY)).alias("words"))
-    near = stored(near.withColumn("context", F.xxhash64("words")), "contexts")
-    seen = near.groupBy("value").agg(F.count_distinct("context").alias("n_value")).where(F.col("n_value") >= contexts)
-    pairs = (near.join(seen, "value").select("value", "n_value", "context", F.explode(F.array_distinct("words")).alias("term"))
-             .groupBy("value", "term").agg(F.first("n_value").alias("n_value"), F.count_distinct("context").alias("n_both"))
-             .where(F.col("n_both") >= contexts))
-    pairs = stored(pairs, "terms")
-    asked = stored(pairs.select("term").distinct(), "terms")
-    known = (texts.select(F.explode(F.array_distinct(words("text"))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n_term")).join(asked, "term"))
-    total = F.lit(float(max(2, texts.count())))
-    share = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / F.log(total / F.col("n_value"))
-    telling = pairs.join(known, "term").where(share >= threshold).select("value", "term")
-    return (near.select("key", "value").distinct().join(telling, "value").groupBy("key")
-            .agg(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
-                          F.lit(r")(?![\p{L}\p{N}])")).alias("pattern")))
+        "key", same, "value", F.concat(F.slice("_before", F.greatest(F.size("_before") - NEARBY + 1, F.lit(1)), NEARBY),
+                                       F.slice("_after", 1, NEARBY)).alias("words"))
+    near = stored(near, "values")
+    named = near.select("same", "value").distinct()
+    # Values that stand in the same texts have the same revealing words, so they are weighed once.
+    recurring = (named.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("same")).alias("values"))
+                 .where((F.col("n_value") >= support) & (F.col("n_value") < total)))
+    named = stored(named.join(recurring, "value").select("same", "values", "n_value").distinct(), "values")
+
+    known = (texts.select(same, F.array_distinct(words("text")).alias("words")).join(copies, "same", "left")
+             .select(F.explode("words").alias("term"), (1 / F.coalesce("n_copies", F.lit(1))).alias("part"))
+             .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")).where(F.col("n_term") >= support))
+
+    def disclosed(n_both: Column) -> Column:
+        """Whether a word in ``n_both`` of the value's texts reaches the threshold."""
+        return (F.log(n_both * total / (F.col("n_term") * F.col("n_value")))
+                >= threshold * F.log(total / F.col("n_value")) - 1e-9)
+
+    most = named.groupBy("same").agg(F.max("n_value").alias("n_value"))
+    spoken = near.select("same", F.explode("words").alias("term")).distinct().join(most, "same")
+    # Words too frequent to reveal even a value they always stand with are left out first.
+    spoken = stored(spoken.join(known, "term").where(disclosed(F.col("n_value"))).select("same", "term", "n_term"), "terms")
+    pairs = spoken.join(named, "same").where(disclosed(F.col("n_value")))
+    telling = (pairs.groupBy("values", "n_value", "term", "n_term").agg(F.count("*").alias("n_both"))
+               .where((F.col("n_both") >= support) & disclosed(F.col("n_both"))).select("values", "n_value", "term"))
+    patterns = pairs.join(telling, ["values", "n_value", "term"]).groupBy("same").agg(
+        F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
+                 F.lit(r")(?![\p{L}\p{N}])")).alias("pattern"))
+    return near.select("key", "same").distinct().join(patterns, "same").select("key", "pattern")
 
 
 def _replaced(kind: str, between: Column) -> Column:
@@ -163,8 +182,7 @@ def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     matches = stored(base_matches(texts), "matches")
     terms = stored(revealing_terms(texts, matches), "terms").withColumnsRenamed({"key": "_key", "pattern": "_pattern"})
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    key = F.concat_ws(":", F.xxhash64(F.col(id_col), text), F.hash(text, F.col(id_col)))
-    clean = (documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), key.alias("_key"))
+    clean = (documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), _key(F.col(id_col), text).alias("_key"))
              .join(terms, "_key", "left"))
     for kind, pattern in PATTERNS.items():
         values, between = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)

@@ -127,6 +127,18 @@ def test_words_inside_addresses_leave_no_part_of_them(spark):
     assert all("[TERM] [TERM] [PHONE]" in r.text and r.text.endswith(" [EMAIL]") for r in rows[:5])
 
 
+def test_copies_and_templates_do_not_hide_revealing_words(spark):
+    # Made-up addresses; none belongs to anyone.
+    rng = random.Random(8)
+    copied = [f"{_prose(rng, 5)} Zanthor writes from zed@example.com {_prose(rng, 5)}" for _ in range(5)] * 12
+    signed = [f"{_prose(rng, 9)} -- best regards from Quillon at q@example.com" for _ in range(5)]
+    texts = copied + signed + [_prose(rng, 20) + " writes -- best regards from you at" for _ in range(200)]
+    rows = personal_data.remove_personal_data(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert all("[TERM] writes from [EMAIL]" in r.text for r in rows[:60])
+    assert all(r.text.endswith("best regards from [TERM] at [EMAIL]") for r in rows[60:65])
+    assert [r.text for r in rows[65:]] == texts[65:]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, _prose(rng, 60) + (" you idiot! " if i % 4 == 0 else " ") + _prose(rng, 60), int(i % 4 == 0)) for i in range(800)]
