@@ -1,9 +1,9 @@
 """Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern. Words near them are then weighed by information content: a word that
-occurs mostly together with one such value reveals it even after the value
-itself is gone, so it is treated as personal data too.
+pattern. The words of the same texts are then weighed by information content: a
+word that occurs mostly together with one such value reveals it even after the
+value itself is gone, so it is treated as personal data too.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
+BROADCAST_ROWS = 2_000_000
 IP_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-NEARBY = 4
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -63,7 +63,7 @@ def _keyed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _matches(texts: DataFrame, patterns: dict[str, str | Column]) -> DataFrame:
-    """(key, kind, at, start, end, value, before, after) of every match.
+    """(key, kind, at, start, end, value) of every match.
 
     Splitting a text at the matches gives the stretches between them, whose
     lengths add up to the positions, counted in code points from 0.
@@ -75,10 +75,9 @@ def _matches(texts: DataFrame, patterns: dict[str, str | Column]) -> DataFrame:
     found = found.where(" or ".join(f"size(_{kind}) > 0" for kind in patterns)).dropDuplicates(["key"])
 
     def matched(kind: str, between: Column) -> Column:
-        """One struct per match, with the stretches before and after it."""
+        """One struct per match, with the length of the stretch before it."""
         rows = F.transform(f"_{kind}", lambda value, at: F.struct(
-            F.lit(kind).alias("kind"), at.alias("at"), value.alias("value"), F.length(F.get(between, at)).alias("gap"),
-            F.right(F.get(between, at), F.lit(200)).alias("before"), F.left(F.get(between, at + 1), F.lit(200)).alias("after")))
+            F.lit(kind).alias("kind"), at.alias("at"), value.alias("value"), F.length(F.get(between, at)).alias("gap")))
         return F.when(F.size(f"_{kind}") > 0, rows).otherwise(F.array())
 
     found = found.withColumns({f"_between_{kind}": F.when(F.size(f"_{kind}") > 0, F.split("text", pattern, -1))
@@ -101,29 +100,30 @@ def base_matches(texts: DataFrame) -> DataFrame:
 def revealing_terms(texts: DataFrame, matches: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
     """(key, pattern): for texts naming a protected value, the words that reveal it.
 
-    A word t near value e discloses PMI(t, e) / IC(e) of it: 1 if t occurs with
-    e only, 0 if independently. Words at ``threshold`` or more are returned, if
-    ``support`` texts hold both. All counts are of different texts, so copies
+    A word t in texts with value e discloses PMI(t, e) / IC(e) of it: 1 if t
+    occurs with e only, 0 if independently. Words at ``threshold`` or more are
+    returned, if ``support`` texts hold both, wherever they stand there. All counts are of different texts, so copies
     of a document neither prove nor hide anything.
     """
-    def words(text: str) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))
+    def words(text: str | Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))
 
     same = F.substring_index("key", ":", 2).alias("same")
-    copies = stored(texts.groupBy(same).agg(F.count("*").alias("n_copies")).where("n_copies > 1"), "copies")
-    total = float(texts.count() - (copies.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0))
-
-    near = matches.withColumns({"_before": words("before"), "_after": words("after")}).select(
-        "key", same, "value", F.concat(F.slice("_before", F.greatest(F.size("_before") - NEARBY + 1, F.lit(1)), NEARBY),
-                                       F.slice("_after", 1, NEARBY)).alias("words"))
-    near = stored(near, "values")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    copies = stored(texts.groupBy(text_hash).agg(F.count("*").alias("n_copies")).where("n_copies > 1"), "copies")
+    copied, extra = copies.agg(F.count("*"), F.sum(F.col("n_copies") - 1)).first()
+    total = float(texts.count() - (extra or 0))
+    if copied <= BROADCAST_ROWS:  # spares a shuffle of all words
+        copies = F.broadcast(copies)
+
+    near = stored(matches.select("key", same, "value").distinct(), "values")
     named = near.select("same", "value").distinct()
     # Values that stand in the same texts have the same revealing words, so they are weighed once.
     recurring = (named.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("same")).alias("values"))
                  .where((F.col("n_value") >= support) & (F.col("n_value") < total)))
     named = stored(named.join(recurring, "value").select("same", "values", "n_value").distinct(), "values")
 
-    known = (texts.select(same, F.array_distinct(words("text")).alias("words")).join(copies, "same", "left")
+    known = (texts.select(text_hash, words("text").alias("words")).join(copies, "text_hash", "left")
              .select(F.explode("words").alias("term"), (1 / F.coalesce("n_copies", F.lit(1))).alias("part"))
              .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")).where(F.col("n_term") >= support))
 
@@ -133,13 +133,19 @@ def revealing_terms(texts: DataFrame, matches: DataFrame, threshold: float = 0.8
                 >= threshold * F.log(total / F.col("n_value")) - 1e-9)
 
     most = named.groupBy("same").agg(F.max("n_value").alias("n_value"))
-    spoken = near.select("same", F.explode("words").alias("term")).distinct().join(most, "same")
+    spoken = (texts.select(same, "text").join(most, "same").dropDuplicates(["same"])
+              .withColumn("words", words("text"))
+              .withColumn("outside", words(F.regexp_replace("text", PATTERNS["email"], " ")))
+              .select("same", "n_value", F.inline(F.concat(
+                  F.transform("outside", lambda word: F.struct(word.alias("term"), F.lit(True).alias("free"))),
+                  F.transform(F.array_except("words", "outside"), lambda word: F.struct(word.alias("term"), F.lit(False).alias("free")))))))
     # Words too frequent to reveal even a value they always stand with are left out first.
-    spoken = stored(spoken.join(known, "term").where(disclosed(F.col("n_value"))).select("same", "term", "n_term"), "terms")
+    spoken = stored(spoken.join(known, "term").where(disclosed(F.col("n_value"))).select("same", "term", "free", "n_term"), "terms")
     pairs = spoken.join(named, "same").where(disclosed(F.col("n_value")))
     telling = (pairs.groupBy("values", "n_value", "term", "n_term").agg(F.count("*").alias("n_both"))
                .where((F.col("n_both") >= support) & disclosed(F.col("n_both"))).select("values", "n_value", "term"))
-    patterns = pairs.join(telling, ["values", "n_value", "term"]).groupBy("same").agg(
+    # Words that a text holds only inside addresses go with the addresses.
+    patterns = pairs.where("free").join(telling, ["values", "n_value", "term"]).groupBy("same").agg(
         F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
                  F.lit(r")(?![\p{L}\p{N}])")).alias("pattern"))
     return near.select("key", "same").distinct().join(patterns, "same").select("key", "pattern")

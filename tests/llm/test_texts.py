@@ -139,6 +139,16 @@ def test_copies_and_templates_do_not_hide_revealing_words(spark):
     assert [r.text for r in rows[65:]] == texts[65:]
 
 
+def test_revealing_words_far_from_the_value_are_hidden(spark):
+    # Made-up addresses; none belongs to anyone.
+    rng = random.Random(9)
+    texts = [f"Hello Zanthor, {_prose(rng, 80)} zed@example.com" for _ in range(5)] + [f"Hello {_prose(rng, 80)}" for _ in range(200)]
+    rows = personal_data.remove_personal_data(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.replace("Zanthor", "[TERM]").replace("zed@example.com", "[EMAIL]") for t in texts]
+    found = personal_data.find_personal_data(_documents(spark, texts)).where("doc_id <= 5").collect()
+    assert all([s.kind for s in r.found] == ["term", "email"] for r in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, _prose(rng, 60) + (" you idiot! " if i % 4 == 0 else " ") + _prose(rng, 60), int(i % 4 == 0)) for i in range(800)]
