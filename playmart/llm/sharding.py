@@ -71,7 +71,9 @@ def cut_groups(sizes: list[int], shards: int) -> list[int]:
 
 def shard_documents(documents: DataFrame, shards: int, id_col: str = "doc_id",
                     text_col: str = "text", overhead: int = 8) -> DataFrame:
-    """One row per document: its id, size, text checksum, shard and slot.
+    """The documents with their ``size``, ``text_crc32``, ``shard`` and ``slot``.
+
+    All input columns are kept, but for those of these four names.
 
     ``size`` is the UTF-8 length of the text plus ``overhead`` bytes for the
     record itself; null texts count as empty. ``slot`` numbers each shard's
@@ -80,9 +82,10 @@ def shard_documents(documents: DataFrame, shards: int, id_col: str = "doc_id",
 
     Only the sizes of the ``GROUPS`` hash groups reach the Spark driver.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    sized = documents.select(
-        F.col(id_col).alias("doc_id"),
+    given = {name: f"given_{at}" for at, name in enumerate(documents.columns)}
+    text = F.coalesce(F.col(given[text_col]), F.lit(""))
+    sized = documents.toDF(*given.values()).select(
+        "*",
         (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.pmod(F.xxhash64(text), F.lit(GROUPS)).cast("int").alias("_group"))
@@ -92,6 +95,8 @@ def shard_documents(documents: DataFrame, shards: int, id_col: str = "doc_id",
     for cut in cuts:
         if cut < len(groups):
             shard = shard + (F.col("_group") >= groups[cut][0]).cast("int")
-    placed = sized.select("doc_id", "size", "text_crc32", shard.alias("shard"))
-    return with_running_total(placed, "shard", ["doc_id", "text_crc32", "size"], F.lit(1),
-                              "slot", sum(rows for _, _, rows in groups))
+    placed = with_running_total(sized.withColumn("shard", shard).drop("_group"), "shard",
+                                [given[id_col], "text_crc32", "size"], F.lit(1),
+                                "slot", sum(rows for _, _, rows in groups))
+    added = ["size", "text_crc32", "shard", "slot"]
+    return placed.select(*(F.col(own).alias(name) for name, own in given.items() if name not in added), *added)

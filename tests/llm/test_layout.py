@@ -66,6 +66,14 @@ def test_shards_keep_equal_texts_together(spark):
     assert sharding.shard_documents(table.limit(0), 5).count() == 0
 
 
+def test_shards_hold_the_documents(spark):
+    rows = [(None, "a", 1), (None, "b", 2), (7, "c", 3), (7, None, 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _value int")
+    placed = sharding.shard_documents(table, 2)
+    assert placed.columns == ["doc_id", "text", "_value", "size", "text_crc32", "shard", "slot"]
+    assert {tuple(r)[:3] for r in placed.collect()} == set(rows)
+
+
 @pytest.mark.skipif(not os.path.exists(FILE), reason="needs the tokenizer files")
 def test_packed_pieces_give_back_every_document(spark):
     rng = random.Random(6)
