@@ -29,10 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows are numbered in the order of their ids, as ids may be null or repeated.
+    """
+    rows = stored(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows, id_col="row_number")
+    copies = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("row_number")), "copies")
+    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

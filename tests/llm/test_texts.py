@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from playmart.llm import near_duplicates, personal_data, repeats, toxicity
 
 SCHEMA = "doc_id long, text string, _key string, kept int"
@@ -90,6 +91,13 @@ def test_bitmaps_never_reject_similar_sets(spark):
     assert len(passed & set(range(120, 180))) < sum(similar[120:180]) + 15
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    text, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "blue"))
+    table = spark.createDataFrame([(None, text), (2, text), (2, other), (1, text), (1, text), (None, "x y"), (None, "x y")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, text), (2, other), (None, "x y")]
+
+
 # Made-up contact details; none belongs to anyone.
 CONTACTS = {
     "a@b.c_d@e.f x": "[EMAIL][EMAIL] x",
