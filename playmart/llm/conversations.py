@@ -125,8 +125,11 @@ def cheapest_edits(marked: DataFrame) -> DataFrame:
                 yield conv_id, row["stretch"], row["position"], row["audits"][state], row["roles"][state]
                 state = row["exits"][state]
 
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def by_stretch(rows: DataFrame) -> DataFrame:
-        return rows.repartition("stretch").sortWithinPartitions("stretch", "position")
+        """A fixed number of tasks: small rows take long to search and must not be put together by size."""
+        return rows.repartition(tasks, "stretch").sortWithinPartitions("stretch", "position")
 
     def by_conversation(rows: DataFrame, stretch) -> DataFrame:
         return rows.repartition("conv_id").sortWithinPartitions(F.col("conv_id"), stretch)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import embedding_duplicates, mixing, near_duplicates, nearest, packing, personal_data, repeats, sharding, toxicity
+from playmart.llm import embedding_duplicates, mixing, near_duplicates, nearest, packing, personal_data, phrases, repeats, sharding, toxicity
 from playmart.llm.storage import bounded_batches
 
 SHARDS = 24
@@ -138,3 +138,9 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     doc_id, n_words, n_removed and the checksum of what is kept."""
     left = repeats.remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language that occur together most
+    unusually often: lang, rank, phrase, a, l, r, n, score."""
+    return phrases.collocations(_table(spark, folder, "documents"))
