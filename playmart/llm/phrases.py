@@ -27,7 +27,8 @@ from playmart.llm.storage import bounded_batches, stored
 
 SCALE = 1_000_000
 PREFIX_BITS = 24
-CHUNK = 2 << 20
+CHUNK = 1 << 20
+ROWS = 1 << 15
 
 ENDS_PIECE = np.zeros(256, bool)
 ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -94,9 +95,10 @@ def count_phrases(texts: DataFrame, sizes: tuple[int, ...], prefixes: np.ndarray
                         at, codes = at[kept], codes[kept]
                     _, one, found = np.unique(codes, return_index=True, return_counts=True)
                     spelled, of = words.spelled(at[one], size), words.text[at[one]]
-                yield pa.RecordBatch.from_arrays(
+                table = pa.table(
                     [languages.take(pa.array(of)), spelled, pa.array(np.full(len(of), size, np.int32)), pa.array(found.astype(np.int64))],
                     ["lang", "phrase", "size", "a"])
+                yield from table.to_batches(ROWS)
 
     return (texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, size int, a long")
             .groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")))
