@@ -39,22 +39,34 @@ def _fact_columns(start_time, keep=()) -> list:
             "location", F.col("userAgent").alias("user_agent"), *keep]
 
 
-def songplays_lookup(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Exactly one row per play, ids from 1 in event order.
+def _looked_up(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Event order and fact columns of every play, looked up in the key-unique catalog.
 
     The catalog is reduced to one row per match key before the join, so the
-    join cannot fan out; a play without a match keeps NULL ids. Plays equal in
-    event order are numbered by what they matched, so the join comes first.
+    join cannot fan out; a play without a match keeps NULL ids.
     """
     p = _play_side(events).alias("p")
     cat = first_match_per_key(catalog_song_artist(records)).alias("c")
     joined = p.join(cat, exact_key(p, cat), "left")
-    rows = joined.select(*[F.col(f"p.{c}") for c in EVENT_ORDER],
+    return joined.select(*[F.col(f"p.{c}") for c in EVENT_ORDER],
                          *_fact_columns(tm.epoch_ms_to_ntz("p.ts")))
-    numbered = number_rows(rows, EVENT_ORDER, "songplay_id", start=1)
+
+
+def songplays_lookup(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Exactly one row per play, ids from 1 in event order.
+
+    Plays equal in event order are numbered by what they matched, so the
+    join comes first.
+    """
+    numbered = number_rows(_looked_up(events, records), EVENT_ORDER, "songplay_id", start=1)
     return numbered.select("songplay_id", *FACT_COLUMNS)
 
 
+def looked_up_plays(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of ``songplays_lookup`` without their ids, which take a sort of all plays."""
+    return _looked_up(events, records).select(*FACT_COLUMNS)
+
+
 def songplays_matched(events: DataFrame, records: DataFrame) -> DataFrame:
     """One row per (play, record) pair with equal title and artist name.
 

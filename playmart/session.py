@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -73,3 +73,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, never-used folder under the work dir for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work dir and read it back.
+
+    Used where several steps need the same rows: they are computed once, lost
+    executors only cause files to be read again, and the planner knows the size.
+    """
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
