@@ -1,7 +1,7 @@
 """Command line: run a job or any query function over a folder of input tables.
 
     python -m playmart import-json --files DIR --output DIR
-    python -m playmart lake --input DIR --output DIR
+    python -m playmart lake --files DIR --output DIR
     python -m playmart warehouse --input DIR --database NAME
     python -m playmart refresh --input DIR --database NAME --root DIR [--ds 2024-01-03]
     python -m playmart query-tables --csv DIR --database NAME --extract DIR
@@ -36,7 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     raw.add_argument("--files", required=True)
     raw.add_argument("--output", required=True)
     lake = sub.add_parser("lake", help="write the five lake datasets")
-    lake.add_argument("--input", required=True)
+    origin = lake.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--files", help="folder with log_data and song_data")
+    origin.add_argument("--input", help="folder of input tables")
     lake.add_argument("--output", required=True)
     lake.add_argument("--local", action="store_true", help="no dedup, no partitioning")
     wh = sub.add_parser("warehouse", help="stage raw inputs, then append the star schema")
@@ -76,6 +78,10 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "import-json":
         raw_files.import_json_tree(spark, args.files, args.output)
+    elif args.command == "lake" and args.files:
+        if args.local:
+            parser.error("--local needs --input")
+        jobs.build_lake_from_files(spark, args.files, args.output)
     elif args.command == "lake":
         build = jobs.build_lake_local if args.local else jobs.build_lake
         build(spark, args.input, args.output)

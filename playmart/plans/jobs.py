@@ -20,8 +20,9 @@ from playmart.plans import star
 from playmart.plans.ingest import DAY_TEMPLATE, day_params
 from playmart.schemas import (
     FACT_COLUMNS, LOG_SCHEMA, SONG_SCHEMA, STAGING_EVENTS_FIELDS, STAGING_SONGS_FIELDS, ddl_of)
-from playmart.session import fresh_location
+from playmart.session import fresh_location, stored_copy
 from playmart.sources import raw_json, tables
+from playmart.sources.files import read_line_files, read_whole_files
 from playmart.sources.paths import render_template
 
 # ====================================================================== lake
@@ -75,6 +76,28 @@ def build_lake(spark: SparkSession, input_folder: str, output: str,
     and songplays by year and month.
     """
     records, events = _read_declared(spark, input_folder)
+    return write_lake(events, records, output, song_partitions)
+
+
+def build_lake_from_files(spark: SparkSession, root: str, output: str,
+                          song_partitions: tuple[str, ...] = ("year", "artist_id")) -> str:
+    """The same datasets straight from a folder of raw JSON files.
+
+    Songs are read from song_data and events from log_data below ``root``, as
+    ``read_song_json`` and ``read_log_json`` define them. Each file is parsed
+    once; its records are kept as Parquet for the five datasets.
+    """
+    events = raw_json.read_log_json(_below("log_data", read_line_files(spark, f"{root}/log_data")))
+    records = raw_json.read_song_json(_below("song_data", read_whole_files(spark, f"{root}/song_data")))
+    return write_lake(stored_copy(events, "lake-events"), stored_copy(records, "lake-records"), output, song_partitions)
+
+
+def _below(part: str, files: DataFrame) -> DataFrame:
+    return files.withColumn("file_path", F.concat(F.lit(f"{part}/"), "file_path"))
+
+
+def write_lake(events: DataFrame, records: DataFrame, output: str, song_partitions: tuple[str, ...]) -> str:
+    """Overwrite the five datasets of the lake with those of ``events`` and ``records``."""
     _write(dims.dim_songs_distinct(records), f"{output}/songs", list(song_partitions), wide=True)
     _write(dims.dim_artists_distinct(records), f"{output}/artists")
     users = dims.plays(events).select(

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from playmart.functions.keys import text_to_long_via_double, text_to_number
 from playmart.schemas import LOG_KEYS
+from playmart.sources.files import relative_path, with_row_numbers
 
 # Fields of a CSV export, in file order: the log keys without userAgent.
 CSV_FIELDS = [k for k in LOG_KEYS if k != "userAgent"]
@@ -26,23 +27,23 @@ _INT_FIELDS = ("itemInSession", "sessionId", "status", "userId")
 
 
 def read_event_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """All daily CSV files under a folder as text rows, with their source file.
+    """All daily CSV files under a folder as text rows, with their file and line number.
 
-    ``line_no`` grows down each file but leaves gaps between files: one task
-    reads a file from top to bottom, so no shuffle is needed to order its
-    rows. Every field is read as text; empty fields stay '' (not NULL), doubled
-    quotes are unescaped, and nothing is trimmed.
+    ``source_file`` is the path below the folder. ``line_no`` is 2 for the first
+    row after the header and one more for each further row, whatever line
+    breaks its fields hold. Every field is read as text; empty fields stay ''
+    (not NULL), doubled quotes are unescaped, and nothing is trimmed. A
+    quoted field may hold line breaks, so a file is read by one task, row by row.
     """
     df = (spark.read
           .option("header", True).option("escape", '"').option("quote", '"')
-          .option("multiLine", True).option("recursiveFileLookup", True)
+          .option("multiLine", True).option("lineSep", "\n").option("recursiveFileLookup", True)
           .option("pathGlobFilter", "*.csv").option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("encoding", "UTF-8").option("mode", "FAILFAST")
           .schema(CSV_SCHEMA).csv(folder))
-    return (df.select(F.col("_metadata.file_path").alias("source_file"),
-                      F.monotonically_increasing_id().alias("line_no"), *CSV_FIELDS)
-              .na.fill("", CSV_FIELDS))
+    rows = df.select(relative_path(folder).alias("source_file"), F.col("_metadata.file_block_start").alias("block_start"), *CSV_FIELDS)
+    return with_row_numbers(rows.na.fill("", CSV_FIELDS), "source_file", "line_no", first=2)
 
 
 def typed_events(csv_rows: DataFrame) -> DataFrame:

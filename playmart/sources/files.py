@@ -10,33 +10,65 @@ rules leave out editor autosave copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.session import stored_copy
+from playmart.sources.paths import is_loadable_json
+
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
+def relative_path(root: str) -> Column:
+    """Path of a row's file below ``root``, spelled as in storage.
+
+    Spark reports paths as URIs, in which a space is %20 but a plus sign
+    stands for itself.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.regexp_replace(path, SCHEME, ""), "^/+", "")
+    base = re.sub(SCHEME, "", root).strip("/") + "/"
+    return F.when(F.startswith(path, F.lit(base)), F.substring(path, F.lit(len(base) + 1), F.length(path))).otherwise(path)
 
-def _relative(path_col, root: str):
-    """Storage path made relative to the root (with its scheme removed)."""
-    base = root.rstrip("/").split("://", 1)[-1].lstrip("/")
-    stripped = F.regexp_replace(path_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    return F.regexp_replace(F.regexp_replace(stripped, r"^/+", ""), r"^\Q" + base + r"\E/?", "")
+
+def with_row_numbers(rows: DataFrame, file: str, number: str, first: int = 1) -> DataFrame:
+    """Number the rows of each file in file order, from ``first`` and without gaps.
+
+    ``rows`` must come straight from a reader and have ``block_start``, where the
+    part of the file begins that a row was read from; the result lacks it. A large file
+    is read in many parts by many tasks. Each part's rows are counted, and the
+    counts of the parts before it, one small row each, give its first number.
+    """
+    read = stored_copy(rows.withColumn("_read", F.monotonically_increasing_id()), "numbered-files")
+    before = Window.partitionBy(file).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (read.groupBy(file, "block_start").agg(F.min("_read").alias("_from"), F.count(F.lit(1)).alias("_rows"))
+             .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
+    place = F.col("_before") + F.col("_read") - F.col("_from") + first
+    return (read.join(parts, [file, "block_start"]).withColumn(number, place.cast("int"))
+            .select(file, number, *(c for c in rows.columns if c not in (file, "block_start"))))
 
 
 def read_whole_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """One row per file under ``root``: (file_path, content), paths relative to root."""
     df = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
           .text(root, wholetext=True))
-    return df.select(_relative(F.col("_metadata.file_path"), root).alias("file_path"),
-                     F.col("value").alias("content"))
+    return df.select(relative_path(root).alias("file_path"), F.col("value").alias("content"))
 
 
 def read_line_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """One row per line of each file under ``root``: (file_path, line_no from 1, line).
 
-    A final line break does not make an extra empty line.
+    Only a line feed ends a line, and the last one does not start another.
+    Files of any size are split over tasks.
     """
-    lines = F.split(F.col("content"), r"\r?\n")
-    trimmed = F.when(F.element_at(lines, -1) == "",
-                     F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    whole = read_whole_files(spark, root, glob)
-    return (whole.select("file_path", F.posexplode(trimmed).alias("pos", "line"))
-                 .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).option("lineSep", "\n").text(root))
+    return with_row_numbers(
+        lines.select(relative_path(root).alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"),
+                     F.col("value").alias("line")), "file_path", "line_no")
+
+
+def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered lines of all log files under ``root``, without editor autosave copies."""
+    return read_line_files(spark, root).where(is_loadable_json("file_path"))
