@@ -71,8 +71,13 @@ LAYOUTS = {
 def write_keyed_table(df: DataFrame, table: str, partition_key: list[str],
                       clustering: list[str], buckets: int) -> None:
     """Save a table bucketed on its first partition-key column and sorted by
-    the whole key, so a lookup by partition key reads one bucket, in order."""
-    (df.repartition(buckets, partition_key[0])
+    the whole key, so a lookup by partition key reads one bucket, in order.
+
+    Tasks write whole buckets. One that holds much more than the others, such as that of a
+    hit song, is split into several files of the advisory size.
+    """
+    bucket = F.pmod(F.hash(partition_key[0]), F.lit(buckets))
+    (df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
        .write.mode("overwrite").format("parquet")
        .bucketBy(buckets, partition_key[0])
        .sortBy(*partition_key, *clustering)

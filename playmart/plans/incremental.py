@@ -6,9 +6,9 @@ existing tables, as an upserting loader does.
 * songplays: appended, ids continuing from the current maximum + 1, one
   row per play looked up in the key-unique catalog (songs joined to artists).
 
-Each dimension is replaced as a new version (``sinks.publish``), so a failed
-batch leaves the previous dimensions; the fact only grows, so each batch is
-written as its own partition (``batch``) rather than rewriting the table. The catalog lookup uses the merged
+Songs, artists and users are replaced as a new version (``sinks.publish``), so a
+failed batch leaves the previous ones. Time and the fact only grow: new times
+are appended, and each batch of plays is written as its own partition (``batch``). The catalog lookup uses the merged
 dimensions, so a play can match a song that arrived in the same batch.
 """
 
@@ -21,7 +21,7 @@ from playmart.functions import time as tm
 from playmart.operators import catalog, dims, merges, sinks
 from playmart.operators.ids import number_rows
 from playmart.operators.plays import EVENT_ORDER, digit_users, plays
-from playmart.schemas import ARTIST_DIM_COLUMNS, FACT_COLUMNS, SONG_DIM_COLUMNS, USER_COLUMNS
+from playmart.schemas import ARTIST_DIM_COLUMNS, FACT_COLUMNS, SONG_DIM_COLUMNS, TIME_COLUMNS, USER_COLUMNS
 
 TABLES = ("songs", "artists", "users", "time", "songplays")
 
@@ -62,15 +62,18 @@ def merge_batch(spark: SparkSession, events: DataFrame, records: DataFrame, data
 
     new_time = dims.dim_time_ms(events)
     time_now = _current(spark, name["time"], new_time.limit(0))
-    time = time_now.unionByName(new_time.join(time_now.select("start_time"), "start_time",
-                                              "left_anti"))
+    time = new_time.join(time_now.select("start_time"), "start_time", "left_anti").select(*TIME_COLUMNS)
 
     published = {
         "songs": sinks.publish(songs, name["songs"], root),
         "artists": sinks.publish(artists, name["artists"], root),
         "users": sinks.publish(users, name["users"], root),
-        "time": sinks.publish(time, name["time"], root),
     }
+    if spark.catalog.tableExists(name["time"]):
+        sinks.append(time, name["time"])
+        published["time"] = spark.table(name["time"])
+    else:
+        published["time"] = sinks.publish(time, name["time"], root)
 
     cat = catalog.first_match_per_key(
         published["songs"].join(published["artists"].select("artist_id", "name"), "artist_id")
@@ -90,7 +93,12 @@ def merge_batch(spark: SparkSession, events: DataFrame, records: DataFrame, data
         start = (others.agg(F.max("songplay_id")).first()[0] or 0) + 1
     numbered = (number_rows(rows, EVENT_ORDER, "songplay_id", start=start)
                 .select("songplay_id", *FACT_COLUMNS).withColumn("batch", F.lit(batch_id)))
-    if exists:
+    if exists and numbered.isEmpty():
+        # nothing would be overwritten, and an earlier run of the batch may have left plays
+        spark.sql(f"ALTER TABLE {name['songplays']} DROP IF EXISTS PARTITION (batch = '{batch_id}')")
+        spark.catalog.refreshTable(name["songplays"])
+        published["songplays"] = spark.table(name["songplays"])
+    elif exists:
         # facts only grow: overwrite just this batch's partition, never the table
         mode_key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(mode_key)

@@ -212,6 +212,14 @@ def warehouse_tables(staged_events: DataFrame, staged_songs: DataFrame, first_id
             "time": times}
 
 
+def _staged_once(log_lines: DataFrame, json_paths: DataFrame, song_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(staged events, staged songs, quarantined lines), every line parsed once."""
+    events = stored_copy(raw_json.parse_events(log_lines, raw_json.staging_paths(json_paths)), "parsed-events")
+    songs = stored_copy(raw_json.parse_songs(song_files), "parsed-songs")
+    (staged, bad_lines), (records, bad_songs) = raw_json.split_parsed(events), raw_json.split_parsed(songs)
+    return staged, records, bad_lines.unionByName(bad_songs)
+
+
 def load_warehouse(spark: SparkSession, log_lines: DataFrame, json_paths: DataFrame,
                    song_files: DataFrame, database: str, reset: bool = True) -> DataFrame:
     """Stage both inputs, then append the five star tables; returns songplays.
@@ -225,13 +233,12 @@ def load_warehouse(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
         if reset:
             sinks.drop_table(spark, f"{database}.{name}")
         sinks.create_table(spark, f"{database}.{name}", ddl)
-    staged, bad_lines = raw_json.stage_events(log_lines, raw_json.staging_paths(json_paths))
-    songs, bad_songs = raw_json.stage_songs(song_files)
+    staged, songs, bad = _staged_once(log_lines, json_paths, song_files)
     staged.select(*raw_json.STAGING_EVENT_COLUMNS).write.insertInto(
         f"{database}.staging_events", overwrite=True)
     songs.select(*raw_json.STAGING_SONG_COLUMNS).write.insertInto(
         f"{database}.staging_songs", overwrite=True)
-    bad_lines.unionByName(bad_songs).write.insertInto(f"{database}.quarantine", overwrite=True)
+    bad.write.insertInto(f"{database}.quarantine", overwrite=True)
     last_id = spark.table(f"{database}.songplays").agg(F.max("songplay_id")).first()[0]
     star = warehouse_tables(spark.table(f"{database}.staging_events"),
                             spark.table(f"{database}.staging_songs"),
@@ -278,6 +285,25 @@ def refresh_tables(staged_events: DataFrame, staged_songs: DataFrame) -> dict:
     return {"songplays": songplays, "users": users, "songs": songs, "artists": artists}
 
 
+# Columns of the refreshed tables that must not be null; time follows songplays.
+NOT_NULL = {"songplays": ("songplay_id", "start_time", "user_id"), "users": ("user_id",), "songs": ("song_id",),
+            "artists": ("artist_id",)}
+
+
+def split_incomplete(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of a star table to load, and those with a null in a not-null column.
+
+    The latter come in the form of quarantined lines: the row as JSON, and as
+    reason 'null_in_' and the table's name.
+    """
+    complete = F.lit(True)
+    for column in NOT_NULL[name]:
+        complete = complete & F.col(column).isNotNull()
+    return rows.where(complete), rows.where(~complete).select(
+        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("int").alias("line_no"),
+        F.lit(f"null_in_{name}").alias("reason"), F.to_json(F.struct("*")).alias("line"))
+
+
 def _non_empty(df: DataFrame) -> None:
     if df.limit(1).count() == 0:
         raise ValueError("new version is empty")
@@ -290,7 +316,8 @@ def hourly_refresh(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
     """Create, stage, replace fact and dimensions, then check; returns the report.
 
     ``params`` with a ``template`` limits staging to the log files under the
-    rendered path (one execution hour or day). All five star tables are
+    rendered path (one execution hour or day). Rows with a null in a column of
+    ``NOT_NULL`` are quarantined with the unreadable lines. All five star tables are
     written and checked before the first is replaced, so a failed load, such as
     one without song files, leaves the previous tables, and a rerun after a
     stop gives the same tables. Rules run in rule_id order;
@@ -300,19 +327,19 @@ def hourly_refresh(spark: SparkSession, log_lines: DataFrame, json_paths: DataFr
     if params and template:
         prefix = render_template(template, params)
         log_lines = log_lines.where(F.col("file_path").startswith(prefix))
-    staged, bad_lines = raw_json.stage_events(log_lines, raw_json.staging_paths(json_paths))
-    songs, bad_songs = raw_json.stage_songs(song_files)
+    staged, songs, bad = _staged_once(log_lines, json_paths, song_files)
     staging_events = sinks.publish(staged.select(*raw_json.STAGING_EVENT_COLUMNS),
                                    f"{database}.staging_events", root)
     staging_songs = sinks.publish(songs.select(*raw_json.STAGING_SONG_COLUMNS),
                                   f"{database}.staging_songs", root)
-    sinks.publish(bad_lines.unionByName(bad_songs), f"{database}.quarantine", root)
-
-    built = refresh_tables(staging_events, staging_songs)
-    versions = {name: sinks.write_version(df, f"{database}.{name}", root, validate=_non_empty)
-                for name, df in built.items()}
+    versions = {}
+    for name, df in refresh_tables(staging_events, staging_songs).items():
+        complete, incomplete = split_incomplete(stored_copy(df, name), name)
+        bad = bad.unionByName(incomplete)
+        versions[name] = sinks.write_version(complete, f"{database}.{name}", root, validate=_non_empty)
     versions["time"] = sinks.write_version(dims.dim_time_from_fact(versions["songplays"][1]),
                                            f"{database}.time", root, validate=_non_empty)
+    sinks.publish(bad, f"{database}.quarantine", root)
     star = {name: sinks.switch_version(spark, f"{database}.{name}", location, written.schema)
             for name, (location, written) in versions.items()}
     report = quality.run_rules(spark, rules, star)

@@ -32,3 +32,17 @@ def test_two_batches_equal_one(spark, sf_small, scratch_dir):
     ids = two["songplays"].agg(F.min("songplay_id"), F.max("songplay_id"),
                                F.countDistinct("songplay_id")).first()
     assert tuple(ids) == (1, n, n)
+
+
+def test_rerun_without_plays_leaves_none(spark, sf_small, scratch_dir):
+    events, records = tables.log_events(spark, sf_small), tables.song_records(spark, sf_small)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS inc_none LOCATION '{scratch_dir}/none'")
+    early = F.col("ts") < events.approxQuantile("ts", [0.5], 0.0)[0]
+    first = merge_batch(spark, events.where(early), records, "inc_none", f"{scratch_dir}/v", batch_id="a")
+    kept, times = _rows(first["songplays"]), first["time"].count()
+    merge_batch(spark, events.where(~early), records, "inc_none", f"{scratch_dir}/v", batch_id="b")
+    again = merge_batch(spark, events.limit(0), records, "inc_none", f"{scratch_dir}/v", batch_id="b")
+    assert _rows(again["songplays"]) == kept
+    assert again["time"].count() == again["time"].select("start_time").distinct().count() > times
+    back = merge_batch(spark, events.where(~early), records, "inc_none", f"{scratch_dir}/v", batch_id="b")
+    assert back["songplays"].count() == events.where("page = 'NextSong'").count()

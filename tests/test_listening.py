@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 from itertools import permutations
@@ -9,8 +10,9 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import companions, near_matches, recommend, sessions
+from playmart.operators import companions, concurrency, merged_songs, near_matches, recommend, sessions
 from playmart.plans import listening as plans
+from playmart.schemas import LOG_FIELDS, LOG_KEYS, ddl_of
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -20,6 +22,9 @@ CASES = [
     (plans.listening_cube, plans.LISTENING_CUBE_SQL),
     (plans.registration_cohort_retention, plans.REGISTRATION_COHORT_RETENTION_SQL),
     (plans.artist_payout_shares, plans.ARTIST_PAYOUT_SHARES_SQL),
+    (plans.peak_concurrent_streams, plans.PEAK_CONCURRENT_STREAMS_SQL),
+    (plans.merged_song_catalog, plans.MERGED_SONG_CATALOG_SQL),
+    (plans.clean_event_log, plans.CLEAN_EVENT_LOG_SQL),
 ]
 
 
@@ -66,6 +71,25 @@ def test_gaps_of_exactly_half_an_hour(spark):
         (7, 1, False), (7, 2, False), (7, 2, False), (8, 150, True)]
 
 
+def test_chains_of_songs_merge(spark):
+    """Lengths two seconds apart link songs over any number of steps, also through other titles."""
+    rows = [(f"S{i:02d}", "Song " if i % 2 else "SONG", "me", 100.0 + 2 * i) for i in range(20, 0, -1)]
+    rows += [("S20", "other", "me", 5.0), ("S00", "Other ", "Me", 7.0), ("S30", "other", "me", 9.1), ("S31", None, "me", 5.0), ("S20", "other", "me", 5.0)]
+    found = merged_songs.merged_songs(spark.createDataFrame(rows, "song_id string, title string, artist_name string, duration double"))
+    assert {r.song_id: (r.merged_id, r.song_ids) for r in found.collect()} == {
+        **{f"S{i:02d}": ("S00", 21) for i in range(21)}, "S30": ("S30", 1), "S31": ("S31", 1)}
+
+
+def test_songs_that_play_over_hours(spark):
+    hour = 3_600_000
+    plays = [(0, 1.0), (999, 1.0), (1000, 2 * 3600.0), (5 * hour - 1, 0.001), (9 * hour, 0.0004), (9 * hour, float("nan")), (9 * hour, 0.0)]
+    rows = [tuple("NextSong" if k == "page" else ts if k == "ts" else length if k == "length" else None for k in LOG_KEYS) for ts, length in plays]
+    found = concurrency.peak_streams(spark.createDataFrame(rows + rows[:2], ddl_of(LOG_FIELDS))).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    got = sorted(((r.hour_start - epoch) // dt.timedelta(hours=1), r.started, r.peak, (r.peak_at - epoch) // dt.timedelta(milliseconds=1)) for r in found)
+    assert got == [(0, 3, 2, 999), (1, 0, 1, hour), (2, 0, 1, 2 * hour), (4, 1, 1, 5 * hour - 1), (9, 1, 1, 9 * hour)]
+
+
 def _hits(found, held):
     return found.join(held, ["user_id", "song_id"]).count()
 

@@ -109,3 +109,21 @@ def test_files_under_a_root_with_special_characters(spark, scratch_dir):
     root = f"{scratch_dir}/a+b(1)"
     spark.createDataFrame([("{}",)], "value string").coalesce(1).write.text(f"{root}/log")
     assert files.read_whole_files(spark, root, "*.txt").first().file_path.startswith("log/")
+
+
+def test_refresh_quarantines_rows_with_null_keys(spark, sf_mid, scratch_dir):
+    report = jobs.hourly_refresh(spark, tables.log_lines(spark, sf_mid), tables.json_paths(spark, sf_mid), tables.song_files(spark, sf_mid),
+                                 tables.quality_rules(spark, sf_mid), "null_keys", scratch_dir, fail_on_rule=False)
+    for name, columns in {**jobs.NOT_NULL, "time": ("start_time",)}.items():
+        assert spark.table(f"null_keys.{name}").where(" OR ".join(f"{c} IS NULL" for c in columns)).count() == 0
+    reasons = {r.reason: r["count"] for r in spark.table("null_keys.quarantine").groupBy("reason").count().collect()}
+    assert reasons["null_in_users"] > 0 and reasons["null_in_songplays"] > 0 and reasons["not_json"] > 0
+    assert report.orderBy("rule_id").first().passed
+
+
+def test_objects_with_repeated_keys_are_objects(spark):
+    # Made-up lines; the last value of a repeated key counts.
+    lines = ['{"song":"A","song":"B"}', '{"song":"A","song":"B"} 1', '{"song":"A","song":"B"},"x":1']
+    rows = spark.createDataFrame([("log_data/1/2/3.json", n, line) for n, line in enumerate(lines)], "file_path string, line_no int, line string")
+    assert [(r.line_no, r.reason) for r in raw_json.validate_log_lines(rows).collect()] == [(1, "not_json"), (2, "not_json")]
+    assert [r.song for r in raw_json.read_log_json(rows).orderBy("song").collect()] == [None, None, "B"]

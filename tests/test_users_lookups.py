@@ -6,6 +6,7 @@ The users and CSV rows built here are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.operators import lookups
 from playmart.plans import lookup_tables as lt
@@ -90,3 +91,21 @@ def test_merge_into_stored_table_twice(spark, sf_small, scratch_dir):
         twice = users.merge_users_into(spark, table, events, policy, f"{scratch_dir}/v", seed)
         assert sorted(tuple(r) for r in twice.collect()) == first
         assert first == sorted(tuple(r) for r in users.merge_users(seed, events, policy).collect())
+
+
+def test_a_hit_song_is_written_by_many_tasks(spark, scratch_dir):
+    """One title holds most rows; its bucket gets several files, and a lookup reads no others."""
+    rows = spark.range(40_000).select(F.when(F.col("id") % 10 == 0, F.concat(F.lit("song "), F.col("id"))).otherwise("hit").alias("song_title"),
+                                      F.col("id").cast("int").alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("first_name"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hits LOCATION '{scratch_dir}/hits'")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        lookups.write_keyed_table(rows, "hits.user_song", *lookups.LAYOUTS["user_song"], buckets=8)
+    finally:
+        spark.conf.set(size, before)
+    found = lookups.read_partition_ordered(spark, "hits.user_song", {"song_title": "hit"}, ["user_id"])
+    assert [r.user_id for r in found.collect()] == [i for i in range(40_000) if i % 10]
+    files = [r.f for r in spark.table("hits.user_song").where("song_title = 'hit'").select(F.col("_metadata.file_name").alias("f")).distinct().collect()]
+    assert len(files) > 3 and len({name.rsplit("_", 1)[1][:5] for name in files}) == 1
