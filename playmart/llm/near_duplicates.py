@@ -48,8 +48,8 @@ def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def half_keys(codes: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """The 2 * HALVES half keys of a set, each made of ROWS minima, and a byte of each minimum."""
+def half_keys(codes: np.ndarray) -> np.ndarray:
+    """The 2 * HALVES half keys of a set, each made of ROWS minima."""
     count = 2 * HALVES * ROWS
     factors = np.random.default_rng(8).integers(0, 1 << 63, count, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
     least = np.full(count, ~np.uint64(0))
@@ -59,7 +59,7 @@ def half_keys(codes: np.ndarray) -> tuple[np.ndarray, bytes]:
     keys = parts[:, 0]
     for row in range(1, ROWS):
         keys = join_codes(keys, parts[:, row])
-    return mix(keys + np.arange(2 * HALVES, dtype=np.uint64)).astype(np.int64), (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
+    return mix(keys + np.arange(2 * HALVES, dtype=np.uint64)).astype(np.int64)
 
 
 def bitmap(codes: np.ndarray) -> np.ndarray:
@@ -70,20 +70,20 @@ def bitmap(codes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """(id, size, set_code, halves, minima, bits) of each document's shingle set."""
+    """(id, size, set_code, halves, bits) of each document's shingle set."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = [(len(codes), int(np.bitwise_xor.reduce(mix(codes)).astype(np.int64)) if len(codes) else 0,
-                     *((*half_keys(codes), bitmap(codes)) if len(codes) else (None, None, None)))
+                     *((half_keys(codes), bitmap(codes)) if len(codes) else (None, None)))
                     for codes in shingle_sets(Texts(batch.column(1)), width)]
-            sizes, set_codes, halves, minima, bits = zip(*rows, strict=True)
+            sizes, set_codes, halves, bits = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_codes, pa.int64()),
-                 pa.array(halves, pa.list_(pa.int64())), pa.array(minima, pa.binary()), pa.array(bits, pa.list_(pa.int64()))],
-                ["id", "size", "set_code", "halves", "minima", "bits"])
+                 pa.array(halves, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["id", "size", "set_code", "halves", "bits"])
 
     return documents.mapInArrow(
-        sketch, "id long, size long, set_code long, halves array<long>, minima binary, bits array<long>")
+        sketch, "id long, size long, set_code long, halves array<long>, bits array<long>")
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -114,25 +114,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(decide, "a long, b long"))
 
 
-def _promising(pairs: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those whose minima agree far too rarely.
-
-    The share of equal minima estimates the similarity. Pairs are dropped only
-    four standard deviations below the limit, before their full sets are moved.
-    """
-    count, limit = 2 * HALVES * ROWS, percent / 100
-    least = count * limit - 4 * (count * limit * (1 - limit)) ** 0.5
-
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.uint8).reshape(-1, count) for at in (2, 3))
-            yield batch.filter(pa.array((left == right).sum(axis=1) >= least)).select([0, 1])
-
-    return (pairs.join(minima.select(F.col("id").alias("b"), F.col("minima").alias("right")), "b")
-            .join(minima.select(F.col("id").alias("a"), F.col("minima").alias("left")), "a")
-            .select("a", "b", "left", "right").mapInArrow(test, "a long, b long"))
-
-
 def _may_be_similar(percent: int) -> Column:
     """False for pairs (size, bits), (other_size, other_bits) that cannot reach ``percent``.
 
@@ -145,38 +126,57 @@ def _may_be_similar(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
 
 
+def _first_shared_table() -> Column:
+    """Number of the first table in which (halves) and (other_halves) have the same key."""
+    def first_equal(start: int) -> Column:
+        return F.coalesce(*(F.when(F.get("halves", F.lit(start + at)) == F.get("other_halves", F.lit(start + at)), at)
+                            for at in range(HALVES)))
+
+    return first_equal(0) * HALVES + first_equal(HALVES)
+
+
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*(F.col(c).alias(f"other_{c}") for c in columns))
+
+
 def _join_members(texts: DataFrame, members: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
-    """Components of the documents in ``members(key, id)`` by the links within each key.
+    """Components of the documents in ``members(key, table, id)`` by the links within each key.
 
     First every member is compared with the smallest one of its key. Where a
     key then still has several components, each member outside the largest
     one is compared with all members that it is not connected to. The join
     that finds these pairs tests their bitmaps, so it puts out only pairs that
-    may be similar, not all pairs of a group.
+    may be similar. Similar documents meet under many keys; a pair is put out
+    only under that of the first table they share. Of keys with equal members just
+    one is kept, with the number of the first table among theirs, so that one is it.
     """
-    minima = sketches.select("id", "minima")
-    first = members.groupBy("key").agg(F.min("id").alias("a"))
-    tried = stored(members.join(first, "key").where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
-    links = _links(texts, tried, minima, width, percent)
+    outline = sketches.select("id", "size", "bits")
+    first = members.groupBy("key").agg(F.min("id").alias("other_id"))
+    tried = stored(members.join(first, "key").where("id != other_id").select("id", "other_id").distinct(), "pairs")
+    pairs = (tried.join(outline, "id").join(_as_other(outline, "id", "size", "bits"), "other_id").where(_may_be_similar(percent))
+             .select(F.col("other_id").alias("a"), F.col("id").alias("b")))
+    links = _links(texts, pairs, width, percent)
     found = connected_components(links)
 
     placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", F.coalesce("component", "id").alias("component")))
+              .select("key", "table", "id", F.coalesce("component", "id").alias("component")))
     open_keys = (placed.groupBy("key", "component").agg(F.count("*").alias("members"))
                  .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component", "members").alias("largest"))
                  .where("components > 1").select("key", "largest"))
-    placed = stored(placed.join(open_keys, "key").join(sketches.select("id", "size", "bits"), "id"), "members")
-    outside = placed.where("component != largest").select("key", F.col("id").alias("other"), F.col("component").alias("apart"),
-                                                          F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
-    pairs = (placed.join(outside, "key").where((F.col("component") != F.col("apart")) & _may_be_similar(percent))
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    more = _links(texts, pairs.join(tried, ["a", "b"], "left_anti"), minima, width, percent)
+    placed = stored(placed.join(open_keys, "key").join(sketches.select("id", "size", "bits", "halves"), "id")
+                    .withColumn("outside", F.col("component") != F.col("largest")).drop("largest"), "members")
+    outside = placed.where("outside").select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "bits", "halves")))
+    once = (~F.col("outside") | (F.col("id") < F.col("other_id"))) & (F.col("table") == _first_shared_table())
+    pairs = (placed.join(outside, "key").where((F.col("component") != F.col("other_component")) & once & _may_be_similar(percent))
+             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
+    decided = tried.select(F.col("other_id").alias("a"), F.col("id").alias("b"))
+    more = _links(texts, pairs.join(decided, ["a", "b"], "left_anti"), width, percent)
     return found if more.isEmpty() else connected_components(links.unionByName(more))
 
 
-def _links(texts: DataFrame, pairs: DataFrame, minima: DataFrame, width: int, percent: int) -> DataFrame:
-    """The similar ones of some candidate pairs, decided on full sets."""
-    pairs = stored(_promising(pairs, minima, percent), "pairs")
+def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The similar ones of some candidate pairs (a, b), decided on full sets."""
+    pairs = stored(pairs, "pairs")
     sets = _sets_of(texts, pairs.select("a").union(pairs.select("b")), width).dropDuplicates(["id"])
     return stored(_similar(pairs, sets, percent), "links")
 
@@ -194,26 +194,27 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     A pair at exactly 75 % similarity becomes a candidate with a probability
     of 99.7 %, more similar ones with more. Documents with equal sets are
     compared as one. Groups whose members resemble the smallest one cost one
-    comparison for each member; no candidate pair is left undecided unless its
-    documents are already connected.
+    comparison for each member. A candidate pair is left out only if its documents are
+    already connected, or if their sizes and bitmaps prove that it is not similar.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(_sketches(texts, width), "sketches")
     classes = (sketches.where("size > 0 and id is not null").groupBy("set_code", "size")
-               .agg(F.min("id").alias("id"), F.first(F.struct("halves", "minima", "bits")).alias("sketch"))
+               .agg(F.min("id").alias("id"), F.first(F.struct("halves", "bits")).alias("sketch"))
                .select("set_code", "size", "id", "sketch.*"))
     halves = classes.select("id", F.posexplode("halves").alias("part", "code"))
     shared = halves.groupBy("part", "code").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
     sides = halves.join(shared, ["part", "code"]).groupBy("id").agg(
-        *(F.collect_list(F.when((F.col("part") >= HALVES) == side, F.col("code"))).alias(name)
+        *(F.collect_list(F.when((F.col("part") >= HALVES) == side, F.struct("part", "code"))).alias(name)
           for name, side in (("first", False), ("second", True))))
     tables = (sides.select("id", F.explode("first").alias("first"), "second")
               .select("id", "first", F.explode("second").alias("second"))
-              .select("id", F.xxhash64("first", "second").alias("key")))
-    # Similar documents meet under many keys; of keys with the same members one is enough.
+              .select("id", F.xxhash64("first.code", "second.code").alias("key"),
+                      (F.col("first.part") * HALVES + F.col("second.part") - HALVES).alias("table")))
+    # Of keys with the same members one is enough.
     shared = (tables.groupBy("key").agg(F.count("*").alias("_n"), F.bit_xor(F.xxhash64("id")).alias("_ids"),
-                                        F.min("id").alias("_first")).where("_n > 1")
-              .groupBy("_n", "_ids", "_first").agg(F.min("key").alias("key")).select("key"))
+                                        F.min("id").alias("_first"), F.min("table").alias("table")).where("_n > 1")
+              .groupBy("_n", "_ids", "_first").agg(F.min(F.struct("table", "key")).alias("kept")).select("kept.key"))
     joined = _join_members(texts, stored(tables.join(shared, "key"), "members"), classes, width, percent)
 
     smallest = classes.select("set_code", "size", F.col("id").alias("node")).join(joined, "node", "left")
