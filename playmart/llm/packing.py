@@ -16,6 +16,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SCHEMA = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
           "sequence_id long, offset long")
@@ -45,6 +46,26 @@ def load_encoder(description: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+class TokenIds:
+    """Token ids of texts by a byte-level BPE tokenizer file (its JSON text).
+
+    A text that tiktoken refuses, such as one with a million blanks in a row, goes
+    to the tokenizers library, which gives the same ids.
+    """
+
+    def __init__(self, description: str):
+        self._description, self._slow = description, None
+        self._fast = load_encoder(description)
+        self._allowed = set(self._fast.special_tokens_set)
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self._fast.encode(text, allowed_special=self._allowed)
+        except ValueError:
+            self._slow = self._slow or Tokenizer.from_str(self._description)
+            return self._slow.encode(text, add_special_tokens=False).ids
+
+
 class OpenSequences:
     """Open sequences by the room left in them, found through a segment tree.
 
@@ -120,8 +141,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
     description = spark.read.text(tokenizer_file, wholetext=True).first()[0]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(description)
-        allowed = set(encoder.special_tokens_set)
+        token_ids = TokenIds(description)
         task, used, pieces, tokens = TaskContext.get().partitionId() << 40, 0, [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
@@ -138,7 +158,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
 
         for batch in batches:
             for doc_id, text in zip(*batch.columns, strict=True):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special=allowed), end_id], "i4")
+                ids = np.array([*token_ids(text.as_py() or ""), end_id], "i4")
                 for start in range(0, len(ids), length):
                     pieces.append((doc_id.as_py(), start, ids[start:start + length], len(ids)))
                 tokens += len(ids)

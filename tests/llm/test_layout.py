@@ -18,20 +18,38 @@ from playmart.llm.storage import stored
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
-def test_fair_slots_stay_within_one_block():
-    quotas = mixing.whole_quotas({"a": 0.61, "b": 0.3, "c": 0.0899, "d": 0.0001}, 1000)
-    slots = mixing.fair_slots(quotas)
-    assert sorted(s for own in slots.values() for s in own) == list(range(1000)) and min(quotas.values()) == 1
+@pytest.mark.parametrize("shares", [{"a": 0.61, "b": 0.3, "c": 0.0899, "d": 0.0001}, {"a": 1 / 3, "b": 2 / 3}, {"a": 0.5} | {f"s{i}": 0.5 / 499 for i in range(499)}])
+def test_sources_stay_within_one_block_of_their_share(shares):
+    length = 40_000
+    slots = mixing.fair_slots(shares, {name: int(np.ceil(share * length)) for name, share in shares.items()})
+    assert sorted(s for own in slots.values() for s in own) == list(range(sum(map(len, slots.values()))))
     for name, own in slots.items():
-        done = np.cumsum(np.bincount(own, minlength=1000))
-        assert (abs(done - np.arange(1, 1001) * quotas[name] / 1000) < 1).all()
+        done = np.cumsum(np.bincount([s for s in own if s < length], minlength=length))
+        assert (abs(done - np.arange(1, length + 1) * shares[name]) < 1 + 1e-6).all()
+
+
+def test_many_equal_sources_are_all_mixed(spark):
+    rows = [(i, "text " * 4, f"source {i % 1200}") for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shares = mixing.tempered_shares(table, 0.85)
+    assert len(shares) == 1200
+    mixed = sorted(mixing.mix_sources(table, shares).collect(), key=lambda r: (r.mix_slot, r.mix_offset))
+    assert len(mixed) == 6000 and all(len({r.source for r in mixed[at:at + 1200]}) == 1200 for at in range(0, 6000, 1200))
+
+
+def test_mix_keeps_columns_and_does_not_repeat_tiny_sources(spark):
+    rows = [(i, "x" * 500, "big", i, None) for i in range(5000)] + [(9999, "y", None, 7, "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _size int, mix_slot string")
+    mixed = mixing.mix_sources(table, mixing.tempered_shares(table, 1.0)).collect()
+    assert mixed[0].asDict().keys() == {"doc_id", "text", "source", "_size", *mixing.ORDER}
+    assert sorted((r.doc_id, r._size) for r in mixed) == sorted((r[0], r[3]) for r in rows)
 
 
 def test_mix_keeps_every_document_and_holds_shares(spark):
     rng = random.Random(3)
     rows = [(i, "x" * rng.randint(1, 300), rng.choice(["big"] * 8 + ["small", None])) for i in range(2000)]
     table = spark.createDataFrame(rows + [(None, None, "big")] * 2, "doc_id long, text string, source string")
-    mixed = mixing.mix_sources(table, {"big": 0.5, "small": 0.25, "gone": 0.1}, block_bytes=1000).collect()
+    mixed = mixing.mix_sources(table, {"big": 0.5, "small": 0.25, "gone": 0.1}).collect()
     assert {r.doc_id for r in mixed} == {r[0] for r in rows} | {None}
     mixed.sort(key=lambda r: (r.mix_slot, r.mix_offset))
     sizes = np.array([len(r.text or "") + 1 for r in mixed])
@@ -150,3 +168,11 @@ def test_nearest_vectors(spark, vectors):
         found = sorted((r for r in rows if r.query_id == query[0]), key=lambda r: r.rank)
         assert [r.vec_id for r in found] == ids[best].tolist() and np.allclose([r.score for r in found], distance[best])
     assert {r.query_id for r in rows} == {v[0] for v in good if v[0] % 50 == 0}
+
+
+def test_texts_that_the_fast_encoder_refuses(spark):
+    text = "one" + " " * 1_000_001 + "two"
+    want = Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids
+    table = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    pieces = packing.pack_documents(table, f"file://{FILE}").where("doc_id = 1").orderBy("start").collect()
+    assert [i for piece in pieces for i in piece.ids] == [*want, 1]
