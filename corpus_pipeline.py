@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import mixing, near_duplicates, packing, personal_data, queries, toxicity
-from playmart.llm.storage import stored
+from playmart.llm.storage import spare_name, stored
 from playmart.session import build_session
 
 MIX_ORDER = ("mix_slot", "mix_offset")
@@ -33,10 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are numbered in the order of their ids, as ids may be null or repeated.
     """
-    rows = stored(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates.near_duplicates(rows, id_col="row_number")
-    copies = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("row_number")), "copies")
-    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
+    number = spare_name(docs, "row_number")
+    rows = stored(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn(number, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows, id_col=number)
+    copies = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias(number)), "copies")
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
