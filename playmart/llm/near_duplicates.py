@@ -135,12 +135,10 @@ def _first_shared_table() -> Column:
     return first_equal(0) * HALVES + first_equal(HALVES)
 
 
-def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(*(F.col(c).alias(f"other_{c}") for c in columns))
+def _join_members(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components of the documents in ``members`` by the links within each key.
 
-
-def _join_members(texts: DataFrame, members: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
-    """Components of the documents in ``members(key, table, id)`` by the links within each key.
+    ``members`` has key, table and id, and size, bits and halves of the document.
 
     First every member is compared with the smallest one of its key. Where a
     key then still has several components, each member outside the largest
@@ -150,33 +148,30 @@ def _join_members(texts: DataFrame, members: DataFrame, sketches: DataFrame, wid
     only under that of the first table they share. Of keys with equal members just
     one is kept, with the number of the first table among theirs, so that one is it.
     """
-    outline = sketches.select("id", "size", "bits")
-    first = members.groupBy("key").agg(F.min("id").alias("other_id"))
-    tried = stored(members.join(first, "key").where("id != other_id").select("id", "other_id").distinct(), "pairs")
-    pairs = (tried.join(outline, "id").join(_as_other(outline, "id", "size", "bits"), "other_id").where(_may_be_similar(percent))
-             .select(F.col("other_id").alias("a"), F.col("id").alias("b")))
-    links = _links(texts, pairs, width, percent)
+    first = (members.groupBy("key").agg(F.min(F.struct("id", "size", "bits")).alias("first"))
+             .select("key", *(F.col(f"first.{c}").alias(f"other_{c}") for c in ("id", "size", "bits"))))
+    tried = stored(members.join(first, "key").where((F.col("id") != F.col("other_id")) & _may_be_similar(percent))
+                   .select(F.col("other_id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    links = _links(texts, tried, width, percent)
     found = connected_components(links)
 
     placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "table", "id", F.coalesce("component", "id").alias("component")))
+              .withColumn("component", F.coalesce("component", "id")))
     open_keys = (placed.groupBy("key", "component").agg(F.count("*").alias("members"))
                  .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component", "members").alias("largest"))
                  .where("components > 1").select("key", "largest"))
-    placed = stored(placed.join(open_keys, "key").join(sketches.select("id", "size", "bits", "halves"), "id")
+    placed = stored(placed.join(open_keys, "key")
                     .withColumn("outside", F.col("component") != F.col("largest")).drop("largest"), "members")
     outside = placed.where("outside").select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "bits", "halves")))
     once = (~F.col("outside") | (F.col("id") < F.col("other_id"))) & (F.col("table") == _first_shared_table())
     pairs = (placed.join(outside, "key").where((F.col("component") != F.col("other_component")) & once & _may_be_similar(percent))
              .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
-    decided = tried.select(F.col("other_id").alias("a"), F.col("id").alias("b"))
-    more = _links(texts, pairs.join(decided, ["a", "b"], "left_anti"), width, percent)
+    more = _links(texts, stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), width, percent)
     return found if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The similar ones of some candidate pairs (a, b), decided on full sets."""
-    pairs = stored(pairs, "pairs")
     sets = _sets_of(texts, pairs.select("a").union(pairs.select("b")), width).dropDuplicates(["id"])
     return stored(_similar(pairs, sets, percent), "links")
 
@@ -207,15 +202,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sides = halves.join(shared, ["part", "code"]).groupBy("id").agg(
         *(F.collect_list(F.when((F.col("part") >= HALVES) == side, F.struct("part", "code"))).alias(name)
           for name, side in (("first", False), ("second", True))))
-    tables = (sides.select("id", F.explode("first").alias("first"), "second")
-              .select("id", "first", F.explode("second").alias("second"))
-              .select("id", F.xxhash64("first.code", "second.code").alias("key"),
+    sides = stored(sides.join(classes.select("id", "size", "bits", "halves"), "id"), "sides")
+    tables = (sides.withColumn("first", F.explode("first")).withColumn("second", F.explode("second"))
+              .select("id", "size", "bits", "halves", F.xxhash64("first.code", "second.code").alias("key"),
                       (F.col("first.part") * HALVES + F.col("second.part") - HALVES).alias("table")))
     # Of keys with the same members one is enough.
     shared = (tables.groupBy("key").agg(F.count("*").alias("_n"), F.bit_xor(F.xxhash64("id")).alias("_ids"),
                                         F.min("id").alias("_first"), F.min("table").alias("table")).where("_n > 1")
               .groupBy("_n", "_ids", "_first").agg(F.min(F.struct("table", "key")).alias("kept")).select("kept.key"))
-    joined = _join_members(texts, stored(tables.join(shared, "key"), "members"), classes, width, percent)
+    joined = _join_members(texts, stored(tables.join(shared, "key"), "members"), width, percent)
 
     smallest = classes.select("set_code", "size", F.col("id").alias("node")).join(joined, "node", "left")
     return (sketches.join(smallest, ["set_code", "size"], "left")
