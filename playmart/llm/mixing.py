@@ -85,8 +85,10 @@ def mix_sources(documents: DataFrame, shares: dict[str, float], id_col: str = "d
     """
     spark = documents.sparkSession
     named = spark.createDataFrame([(name,) for name in shares if name != REST], "known string")
+    # Input columns go by number until the end, so that none clashes with those added here.
+    kept = {f"column {at}": name for at, name in enumerate(documents.columns) if name.lower() not in ORDER}
     rows = (documents.select(
-        F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"),
+        *(F.col(f"`{name}`").alias(number) for number, name in kept.items()), F.col(source_col).alias("source"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"),
         (F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1).alias("size"))
         .join(F.broadcast(named), F.col("source") == F.col("known"), "left")
         .withColumn("mix_source", F.coalesce("known", F.lit(REST))).drop("known", "source"))
@@ -112,10 +114,10 @@ def mix_sources(documents: DataFrame, shares: dict[str, float], id_col: str = "d
 
     placed = with_running_total(rows, "mix_source", ["id", "text"], F.col("size"), "offset", sum(count for _, count in found.values()))
     repeats = F.ceil(F.col("due") / F.col("once")).cast("int")
-    kept = [f"row.`{c}`" for c in documents.columns if c.lower() not in ORDER]
     return (placed.join(F.broadcast(plan), "mix_source")
             .withColumn("mix_repeat", F.explode(F.sequence(F.lit(0), repeats - 1)))
             .withColumn("mix_offset", F.col("mix_repeat") * F.col("once") + F.col("offset"))
             .where(F.col("mix_offset") < F.col("due"))
             .withColumn("block", F.floor(F.col("mix_offset") / block_bytes))
-            .join(F.broadcast(schedule), ["mix_source", "block"]).select(*kept, *ORDER))
+            .join(F.broadcast(schedule), ["mix_source", "block"])
+            .select(*(F.col(f"`{number}`").alias(name) for number, name in kept.items()), *ORDER))
