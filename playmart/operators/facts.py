@@ -39,7 +39,7 @@ def _fact_columns(start_time, keep=()) -> list:
             "location", F.col("userAgent").alias("user_agent"), *keep]
 
 
-def _looked_up(events: DataFrame, records: DataFrame) -> DataFrame:
+def _looked_up(events: DataFrame, records: DataFrame, keep=()) -> DataFrame:
     """Event order and fact columns of every play, looked up in the key-unique catalog.
 
     The catalog is reduced to one row per match key before the join, so the
@@ -49,7 +49,7 @@ def _looked_up(events: DataFrame, records: DataFrame) -> DataFrame:
     cat = first_match_per_key(catalog_song_artist(records)).alias("c")
     joined = p.join(cat, exact_key(p, cat), "left")
     return joined.select(*[F.col(f"p.{c}") for c in EVENT_ORDER],
-                         *_fact_columns(tm.epoch_ms_to_ntz("p.ts")))
+                         *_fact_columns(tm.epoch_ms_to_ntz("p.ts"), keep))
 
 
 def songplays_lookup(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -62,6 +62,21 @@ def songplays_lookup(events: DataFrame, records: DataFrame) -> DataFrame:
     return numbered.select("songplay_id", *FACT_COLUMNS)
 
 
+SONG_KEY = ["song", "artist", "length"]
+
+
+def songplays_with_song(events: DataFrame, records: DataFrame) -> DataFrame:
+    """``songplays_lookup`` with what the log says about the song, to look it up again later."""
+    numbered = number_rows(_looked_up(events, records, SONG_KEY), EVENT_ORDER, "songplay_id", start=1)
+    return numbered.select("songplay_id", *FACT_COLUMNS, *SONG_KEY)
+
+
+def look_up_again(unmatched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(songplay_id, song_id, artist_id) of the plays (songplay_id, song, artist, length) found in a catalog."""
+    p, cat = unmatched.alias("p"), first_match_per_key(catalog).alias("c")
+    return p.join(cat, exact_key(p, cat)).select("songplay_id", "song_id", "artist_id")
+
+
 def looked_up_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     """The rows of ``songplays_lookup`` without their ids, which take a sort of all plays."""
     return _looked_up(events, records).select(*FACT_COLUMNS)
