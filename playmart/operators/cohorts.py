@@ -47,8 +47,9 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     weeks = plays(events).select(week.alias("week_start")).distinct()
     cohorts = listeners.groupBy("cohort_week", "level").agg(F.count(F.lit(1)).alias("listeners"))
     active = (played.join(listeners, "userId").groupBy("cohort_week", "level", "week_start").agg(F.count(F.lit(1)).alias("active"))).alias("a")
-    # Both sides are a row per week at most, or per week and level.
-    grid = cohorts.join(weeks, F.col("week_start") > F.col("cohort_week")).alias("g")
+    last = plays(events).agg(F.max(week)).scalar()
+    later = F.when(F.col("cohort_week") < last, F.sequence(F.date_add("cohort_week", 7), last, F.expr("INTERVAL 7 DAYS")))
+    grid = cohorts.withColumn("week_start", F.explode(later)).join(weeks, "week_start").alias("g")
     same = [F.col(f"g.{c}").eqNullSafe(F.col(f"a.{c}")) for c in ("cohort_week", "level", "week_start")]
     count = F.coalesce("a.active", F.lit(0))
     return grid.join(active, same, "left").select(
