@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
@@ -51,6 +52,27 @@ def test_companions_with_a_huge_session(spark):
         assert {(r.song_id, r["rank"]): (r.other_song_id, r.sessions) for r in found} == want
 
 
+def test_more_pairs_of_songs_are_counted_by_more_tasks(spark, monkeypatch):
+    heard = spark.createDataFrame([(s, f"s{(s * i) % 41:02d}") for s in range(60) for i in range(8)], "session_id int, song_id string")
+    usual = companions.heard_together(heard)
+    monkeypatch.setattr(companions, "PAIRS_A_TASK", 100)
+    spread = companions.heard_together(heard)
+    assert sorted(spread.collect()) == sorted(usual.collect())
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert max(int(n) for n in re.findall(r"RepartitionByExpression \[song#\d+L?\], (\d+)", plan)) > 8
+
+
+def test_recommendations_in_tiles(spark, monkeypatch):
+    # few listeners and songs in each block and tile, so that most of them are crossed
+    for name, size in (("LISTENERS_A_BLOCK", 20), ("SONGS_A_BLOCK", 30), ("LISTENERS_AT_ONCE", 7), ("SONGS_AT_ONCE", 4)):
+        monkeypatch.setattr(recommend, name, size)
+    rng = random.Random(3)
+    played = {(u, f"s{int(rng.expovariate(0.05)) % 70:02d}") for u in range(50) for _ in range(12)}
+    found = recommend.recommend_songs(spark.createDataFrame(sorted(played), "user_id int, song_id string")).collect()
+    assert len({(r.user_id, r.song_id) for r in found}) == len(found) == 500
+    assert not played & {(r.user_id, r.song_id) for r in found}
+
+
 def test_lengths_of_exactly_two_seconds_and_ties(spark):
     records = spark.createDataFrame(
         [("S2", "A", "Song ", "Me", 100.0), ("S1", "A", "song", "ME ", 104.0), ("S3", "A", "song", "me", 107.5)],
