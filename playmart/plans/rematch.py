@@ -21,7 +21,7 @@ def load_plays(spark: SparkSession, events: DataFrame, records: DataFrame, datab
     sinks.create_database(spark, database)
     sinks.publish(dims.dim_songs_by_key(records), f"{database}.songs", root)
     sinks.publish(dims.dim_artists_by_key(records), f"{database}.artists", root)
-    plays = stored_copy(facts.songplays_with_song(events, records), "plays-with-song")
+    plays = facts.songplays_with_song(events, records)  # numbering has stored them
     sinks.publish(plays.select("songplay_id", *FACT_COLUMNS), f"{database}.songplays", root)
     sinks.publish(plays.where(F.col("song_id").isNull()).select("songplay_id", *facts.SONG_KEY), f"{database}.unmatched_plays", root)
 
@@ -36,8 +36,11 @@ def add_songs(spark: SparkSession, records: DataFrame, database: str, root: str)
     unmatched = spark.table(f"{database}.unmatched_plays")
     found = stored_copy(facts.look_up_again(unmatched, grown.select(*catalog.CATALOG_COLUMNS)), "found-plays")
 
-    plays = spark.table(f"{database}.songplays").alias("p").join(found.alias("f"), "songplay_id", "left")
+    # Plays with a song stay as they are, so only the others take part in the join.
+    plays = spark.table(f"{database}.songplays")
+    again = plays.where(F.col("song_id").isNull()).alias("p").join(found.alias("f"), "songplay_id", "left")
     columns = [F.coalesce(f"p.{c}", f"f.{c}").alias(c) if c in ("song_id", "artist_id") else F.col(f"p.{c}") for c in FACT_COLUMNS]
-    fact = sinks.publish(plays.select("songplay_id", *columns), f"{database}.songplays", root)
+    grown_fact = plays.where(F.col("song_id").isNotNull()).unionByName(again.select("songplay_id", *columns))
+    fact = sinks.publish(grown_fact, f"{database}.songplays", root)
     sinks.publish(unmatched.join(found, "songplay_id", "left_anti"), f"{database}.unmatched_plays", root)
     return fact
