@@ -19,6 +19,7 @@ from playmart.session import stored_copy
 LARGE_SESSION = 1000
 SONGS_A_BLOCK = 1024
 SESSIONS_AT_ONCE = 4096
+PAIRS_A_TASK = 1_000_000
 
 
 def _common_sessions(top: int, block: int):
@@ -85,10 +86,12 @@ def heard_together(plays: DataFrame, top: int = 10, large: int = LARGE_SESSION,
     big = stored_copy(sizes.where(F.col("songs") >= large).select("session_id"), "large-sessions")
 
     small = heard.join(big, "session_id", "left_anti")
-    pairs = small.alias("a").join(small.alias("b"), "session_id").where(F.col("a.song") < F.col("b.song"))
-    counted = pairs.groupBy(F.col("a.song").alias("song"), F.col("b.song").alias("other")).agg(F.count(F.lit(1)).alias("sessions"))
-    counted = counted.select(F.explode(F.array(F.struct("song", "other", "sessions"), F.struct(
-        F.col("other").alias("song"), F.col("song").alias("other"), "sessions"))).alias("pair")).select("pair.*")
+    pairs = small.alias("a").join(small.alias("b"), "session_id").where(F.col("a.song") != F.col("b.song"))
+    # All pairs of a song meet in one task, for counting and ranking; more pairs give more tasks, not larger ones.
+    size = F.when(F.col("songs") < large, F.col("songs") * (F.col("songs") - 1))
+    tasks = max(int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions")), (sizes.agg(F.sum(size)).first()[0] or 0) // PAIRS_A_TASK)
+    counted = (pairs.select(F.col("a.song").alias("song"), F.col("b.song").alias("other")).repartition(tasks, "song")
+               .groupBy("song", "other").agg(F.count(F.lit(1)).alias("sessions")))
     if not big.isEmpty():
         often = heard.join(big, "session_id", "left_semi")
         among = often.select("song").distinct().withColumn("big", F.lit(True))
