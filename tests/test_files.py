@@ -37,6 +37,26 @@ def test_tree_readers(spark, scratch_dir):
     assert rejected.count() == 0
 
 
+def test_a_task_reads_many_tiny_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "tiny")
+    for n in range(200):
+        _write(root, f"{n % 7}/{n}.json", f"{n}\n")
+    size, group = "spark.sql.files.maxPartitionBytes", f"tiny files {scratch_dir}"
+    before = spark.conf.get(size), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set(size, "8m")
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        got = {(r.file_path, r.content) for r in read_whole_files(spark, root).collect()}
+    finally:
+        spark.conf.set(size, before[0])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {(f"{n % 7}/{n}.json", f"{n}\n") for n in range(200)}
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before[1]
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 20
+
+
 def test_lake_from_json_files(spark, scratch_dir):
     root = os.path.join(scratch_dir, "files")
     play = '{"artist":"A","song":"T","length":2.5,"page":"NextSong","ts":1704067200000,"userId":"7","sessionId":1}'
