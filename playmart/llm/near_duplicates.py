@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.codes import LOWER_CODES, Texts, chunks, join_codes, mix
 from playmart.llm.components import connected_components
-from playmart.llm.membership import maybe_in
+from playmart.llm.membership import with_maybe_in
 from playmart.llm.storage import stored
 
 HALVES, ROWS = 12, 3
@@ -93,7 +93,8 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             codes = [c.tobytes() for c in shingle_sets(Texts(batch.column(1)), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["id", "codes"])
 
-    return documents.where(maybe_in("id", wanted)).mapInArrow(gather, "id long, codes binary")
+    return (with_maybe_in(documents, "id", wanted, "_wanted").where("_wanted").select("id", "text")
+            .mapInArrow(gather, "id long, codes binary"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

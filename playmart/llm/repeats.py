@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.codes import IN_WORD, Sequences, Texts, chunks
-from playmart.llm.membership import maybe_in
+from playmart.llm.membership import with_maybe_in
 from playmart.llm.storage import stored
 
 COVERED, TIED = 0, 1
@@ -217,14 +217,14 @@ def remove_repeats(documents: DataFrame, units_of: Callable[[Texts], Sequences],
     marks = stored(settle(texts.mapInArrow(anchors, PACKED), same_document, parts)
                    .groupBy("doc").agg(listed(COVERED, "covered"), listed(TIED, "tied")), "marks")
     tied = marks.where(F.size("tied") > 0)
-    singles = settle(texts.where(maybe_in("doc", tied.select("doc"))).join(tied, "doc")
+    singles = settle(with_maybe_in(texts, "doc", tied.select("doc"), "_tied").where("_tied").join(tied, "doc")
                      .select("doc", "text", "covered", "tied").mapInArrow(windows, PACKED), same_document, parts)
     singles = singles.where(F.col("kind") == COVERED).groupBy("doc").agg(F.collect_list("place").alias("single"))
     found = stored(marks.where(F.size("covered") > 0).select("doc", "covered").join(singles, "doc", "full"), "marks")
-    touched = maybe_in("doc", found.select("doc"))
+    texts = with_maybe_in(texts, "doc", found.select("doc"), "_touched")
     none = F.lit(None).cast("array<int>")
-    whole = texts.where(~touched).select("doc", "text", none.alias("covered"), none.alias("single"))
-    cut = texts.where(touched).join(found, "doc", "left").select("doc", "text", "covered", "single")
+    whole = texts.where("not _touched").select("doc", "text", none.alias("covered"), none.alias("single"))
+    cut = texts.where("_touched").join(found, "doc", "left").select("doc", "text", "covered", "single")
     schema = "doc long, n_units long, n_removed long, n_spans long, kept binary"
     return (whole.mapInArrow(finish, schema).unionByName(cut.mapInArrow(finish, schema))
             .withColumn("doc", F.when(F.col("doc") < last, F.col("doc"))).withColumnRenamed("doc", "doc_id"))

@@ -75,6 +75,16 @@ def test_near_duplicates(spark, texts):
         i + 1: (len(sets[i]), c + 1, c == i) for i, c in enumerate(component)}
 
 
+def test_documents_are_chosen_without_a_second_python_process(spark):
+    table = spark.range(-3000, 3000).selectExpr("if(id = 0, null, id) AS id", "concat('text ', id) AS text")
+    wanted = spark.range(-3000, 3000, 50).where("id <> 0").toDF("a")
+    chosen = near_duplicates._sets_of(table, wanted, 5)
+    ids = {row.id for row in chosen.collect()}
+    assert ids >= {row.a for row in wanted.collect()} and len(ids) < 130
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "EvalPython" not in plan
+
+
 def test_bitmaps_never_reject_similar_sets(spark):
     rng = np.random.default_rng(3)
     rows, similar = [], []
